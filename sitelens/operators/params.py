@@ -134,11 +134,15 @@ def visitor_type(log: DataFrame) -> DataFrame:
     )
 
 
+def ingest_delay_millis():
+    """Server processing time minus event time, in milliseconds; may be negative."""
+    return param("gtm_data", "processing_event_timestamp", "int") - F.col("event_timestamp")
+
+
 def ingest_latency(log: DataFrame) -> DataFrame:
     """Delay between event time and server processing (may be negative), and payload size in KB."""
-    p = param("gtm_data", "processing_event_timestamp", "int")
     c = param("gtm_data", "content_length", "int")
-    delay = p - F.col("event_timestamp")
+    delay = ingest_delay_millis()
     return log.select(
         "event_id",
         delay.alias("delay_in_millis"),

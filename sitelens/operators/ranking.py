@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 RANGES = 64
 
 
-def percent_rank(df: DataFrame, key: str, out: str, descending: bool = False, lone: float = 1.0) -> DataFrame:
-    """Add `out`, the percent rank of numeric column `key` over the whole DataFrame.
+def percent_rank_table(df: DataFrame, key: str, out: str, descending: bool = False,
+                       lone: float = 1.0) -> DataFrame:
+    """One row per distinct value of numeric column `key` with its percent rank `out` over all rows of `df`.
 
     With `descending`, larger keys rank first.  A DataFrame with a single row
     gets `lone` (the reports use 1.0 where Spark's own function gives 0.0).
     """
     k = -F.col(key) if descending else F.col(key)
-    keyed = df.select("*", k.alias("__rank_key"))
-    counts = keyed.groupBy("__rank_key").agg(F.count(F.lit(1)).alias("__rows"))
+    counts = df.groupBy(F.col(key)).agg(F.count(F.lit(1)).alias("__rows")).select(
+        "*", k.alias("__rank_key")
+    )
     cuts = counts.approxQuantile("__rank_key", [i / RANGES for i in range(1, RANGES)], 1.0 / (4 * RANGES))
     cuts = sorted(set(cuts))
     if cuts:
@@ -50,10 +52,14 @@ def percent_rank(df: DataFrame, key: str, out: str, descending: bool = False, lo
         .alias("__offset"),
         F.sum("__range_rows").over(Window.partitionBy()).alias("__n"),
     )
-    ranked = counts.join(F.broadcast(offsets), "__range").select(
-        "__rank_key",
+    return counts.join(F.broadcast(offsets), "__range").select(
+        key,
         F.when(F.col("__n") > 1, (F.col("__offset") + F.col("__before")) / (F.col("__n") - 1))
         .otherwise(F.lit(lone))
         .alias(out),
     )
-    return keyed.join(ranked, "__rank_key", "left").drop("__rank_key")
+
+
+def percent_rank(df: DataFrame, key: str, out: str, descending: bool = False, lone: float = 1.0) -> DataFrame:
+    """Add `out`, the percent rank of numeric column `key` over the whole DataFrame."""
+    return df.join(percent_rank_table(df, key, out, descending, lone), key, "left")

@@ -33,3 +33,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a writing job, below the shared folder."""
     return f"{shared_dir(spark)}/sitelens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of `df` with a reliable checkpoint in the shared checkpoint folder.
+
+    Used before a DataFrame is read several times (for example by quantile
+    sketches and the joins that follow), so its plan runs once.  Without a
+    configured checkpoint folder the DataFrame is returned unchanged.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        path = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            return df
+        sc.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
