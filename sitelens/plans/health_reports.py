@@ -64,3 +64,17 @@ def run_daily_health_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_latency_percentiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency_percentiles_daily(read_table(spark, data_dir, "events_raw"))
+
+
+# The daily volume check in DuckDB SQL over a view `events_raw`, as of 2024-03-31 over 7 days.
+DAILY_HEALTH_SQL = """
+SELECT event_date,
+       count(DISTINCT client_id) AS clients,
+       count(DISTINCT session_id) AS sessions,
+       count(DISTINCT page_id) AS pages,
+       count(DISTINCT event_id) AS events
+FROM events_raw
+WHERE event_date BETWEEN DATE '2024-03-24' AND DATE '2024-03-31'
+GROUP BY event_date
+ORDER BY event_date DESC
+"""
