@@ -8,6 +8,8 @@ shared file system on a real cluster.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; jobs that write place their output below it."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder; jobs that write place their output below it.
+
+    Where it is unset, a session that runs in one process gets a temporary folder of its
+    own; on a cluster that is an error, since executors don't share local folders.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set: jobs that write tables or checkpoints need a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables or checkpoints need a shared folder"
-        )
     return path.rstrip("/")
 
 
@@ -39,13 +44,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of `df` with a reliable checkpoint in the shared checkpoint folder.
 
     Used before a DataFrame is read several times (for example by quantile
-    sketches and the joins that follow), so its plan runs once.  Without a
-    configured checkpoint folder the DataFrame is returned unchanged.
+    sketches and the joins that follow), so its plan runs once.
     """
     sc = df.sparkSession.sparkContext
+    path = shared_dir(df.sparkSession)
     if not sc.getCheckpointDir():
-        path = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not path:
-            return df
         sc.setCheckpointDir(path)
     return df.checkpoint(eager=True)
