@@ -42,7 +42,7 @@ BROAD = {
 FEATURES = (
     "kind", "length", "digits", "letters", "separators", "dots", "groups", "plus", "brackets",
     "joined_before", "joined_after", "quoted", "assigned", "named_contact", "named_payment", "named_machine",
-)
+)
 CONTEXT = 24
 #: Proposals used for learning and for setting the threshold at most; beyond it those with the smallest hash are taken.
 TRAINING_SPANS = 20_000
@@ -55,7 +55,7 @@ def _matches(text: Column, pattern: str) -> Column:
     each = F.arrays_zip(
         gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
         F.slice(gaps, F.lit(2), F.size(gaps)).alias("rest"),
-    )
+    )
 
     def step(done: Column, x: Column) -> Column:
         start = done["at"] + F.char_length(x["gap"])
@@ -63,7 +63,7 @@ def _matches(text: Column, pattern: str) -> Column:
         span = F.struct(
             start.alias("start"), end.alias("end"), x["value"].alias("value"),
             F.right(x["gap"], F.lit(CONTEXT)).alias("before"), F.left(x["rest"], F.lit(1)).alias("after"),
-        )
+        )
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     none = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string,after:string>>)")
@@ -107,7 +107,7 @@ def find(docs: DataFrame) -> DataFrame:
         .select("doc_id", F.xxhash64("text").alias("text_hash"),
                 F.concat(*[_strict(F.col("text"), kind) for kind in KINDS]).alias("base"),
                 F.concat(*[_spans(F.col("text"), kind, BROAD) for kind in KINDS]).alias("proposed"))
-    )
+    )
     short = "transform(base, x -> struct(x.kind as kind, x.start as start, x.end as end))"
     base = rows.select("doc_id", "text_hash", F.expr(short).alias("base"))
     proposals = (
@@ -146,7 +146,7 @@ def _with_features(proposals: DataFrame) -> DataFrame:
         "named_contact": before.rlike("tel|phone|fon|call|fax|mobil|mail|contact"),
         "named_payment": before.rlike("card|visa|pay|konto|account|iban"),
         "named_machine": before.rlike(r"\bip\b|host|server|address|login"),
-    }).select("doc_id", "text_hash", "start", "end", "known", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
+    }).select("doc_id", "text_hash", "start", "end", "known", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
 
 
 def _accepted(proposals: DataFrame) -> DataFrame | None:
@@ -194,7 +194,7 @@ def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return find(read_table(spark, data_dir, "documents")).select(
         "doc_id", *counts, F.sha2(_text(F.col("base")), 256).alias("base_sha256"),
         _text(F.sort_array(F.concat("base", "added"))).alias("spans"),
-    )
+    )
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -207,7 +207,7 @@ def redact(docs: DataFrame) -> DataFrame:
         find(docs).select("doc_id", "text_hash", F.concat("base", "added").alias("spans")).where("size(spans) > 0").distinct()
         .select(F.col("doc_id").alias("span_doc"), F.col("text_hash").alias("span_hash"),
                 F.expr("array_sort(transform(spans, x -> struct(x.start as start, x.end as end, x.kind as kind)))").alias("spans_found"))
-    )
+    )
     may_hold = F.coalesce(F.col("text").cast("string").rlike("[0-9@]"), F.lit(False))
     same = F.col("doc_id").eqNullSafe(F.col("span_doc")) & (F.xxhash64(F.col("text").cast("string")) == F.col("span_hash"))
     joined = docs.where(may_hold).join(spans, same, "left")
@@ -221,7 +221,7 @@ def redact(docs: DataFrame) -> DataFrame:
     cleaned = F.aggregate(
         "spans_found", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
         lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))),
-    )
+    )
     text = F.coalesce(cleaned, F.col("text"))
     columns = {"text": text} | ({"n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return joined.withColumns(columns).select(*docs.columns).unionByName(docs.where(~may_hold))
