@@ -121,7 +121,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     own = Window.partitionBy("numbering_group", "length").orderBy("doc_id", "piece")
     numbered = (
-        pieces.withColumn("numbering_group", group)
+        pieces.select("doc_id", "piece", "length", group, F.struct("*").alias("row"))
         .withColumn("own_number", F.row_number().over(own) - 1)
         .join(starts.drop("n"), ["numbering_group", "length"])
         .withColumn("number", F.col("own_number") + F.col("before"))
@@ -131,7 +131,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         numbered.join(F.broadcast(runs), "length")
         .where((turn >= 0) & (turn < F.col("count")))
         .select(
-            *[numbered[c] for c in pieces.columns],
+            "row.*",
             (F.col("sequence") + F.floor(turn / F.col("each"))).alias("sequence_id"),
             (F.col("offset") + turn % F.col("each") * F.col("length")).alias("offset"),
         )

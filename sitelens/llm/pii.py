@@ -204,24 +204,26 @@ def redact(docs: DataFrame) -> DataFrame:
     stretch goes.  A column n_chars, if there is one, follows the new text.
     """
     spans = (
-        find(docs).select("doc_id", "text_hash", F.concat("base", "added").alias("spans")).where("size(spans) > 0").distinct()
-        .select(F.col("doc_id").alias("span_doc"), F.col("text_hash").alias("span_hash"),
-                F.expr("array_sort(transform(spans, x -> struct(x.start as start, x.end as end, x.kind as kind)))").alias("spans_found"))
+        find(docs).withColumn("spans", F.concat("base", "added")).where("size(spans) > 0")
+        .selectExpr("doc_id", "text_hash", "array_sort(transform(spans, x -> struct(x.start as start, x.end as end, x.kind as kind))) as spans")
+        .distinct()
     )
+    text = F.col("row.text").cast("string")
     may_hold = F.coalesce(F.col("text").cast("string").rlike("[0-9@]"), F.lit(False))
-    same = F.col("doc_id").eqNullSafe(F.col("span_doc")) & (F.xxhash64(F.col("text").cast("string")) == F.col("span_hash"))
-    joined = docs.where(may_hold).join(spans, same, "left")
+    rows = docs.where(may_hold).select(F.struct("*").alias("row"))
+    joined = rows.join(spans, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("text_hash")), "left")
     names = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
 
     def step(done: Column, x: Column) -> Column:
-        between = F.substring(F.col("text"), done["at"] + 1, x["start"] - done["at"])
+        between = F.substring(text, done["at"] + 1, x["start"] - done["at"])
         out = F.when(x["start"] < done["at"], done["out"]).otherwise(F.concat(done["out"], between, F.get(names, x["kind"])))
         return F.struct(F.greatest(done["at"], x["end"]).alias("at"), out.alias("out"))
 
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     cleaned = F.aggregate(
-        "spans_found", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-        lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))),
+        "spans", start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text)))
     )
-    text = F.coalesce(cleaned, F.col("text"))
-    columns = {"text": text} | ({"n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return joined.withColumns(columns).select(*docs.columns).unionByName(docs.where(~may_hold))
+    row = F.col("row").withField("text", F.coalesce(cleaned, text))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.char_length(F.coalesce(cleaned, text)).cast(docs.schema["n_chars"].dataType))
+    return joined.select(row.alias("row")).select("row.*").unionByName(docs.where(~may_hold))

@@ -90,7 +90,7 @@ def document_lengths(blocks: DataFrame, separator: int, width: int = 2) -> DataF
     )
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     totals = (
-        searched.select("file", "block", "size", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last"))
+        searched.select("file", "block", "size", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
         .withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
         .withColumn("first_document", F.coalesce(F.sum("n").over(before), F.lit(0)))
         .withColumn("open_since", F.coalesce(F.max(F.col("offset") + F.col("last") + 1).over(before), F.lit(0)))

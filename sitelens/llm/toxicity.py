@@ -125,7 +125,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 hit = weights[bucket] != 0
                 keys = np.unique(text[hit] * BUCKETS + bucket[hit])
                 sums.append(np.bincount(keys // BUCKETS, weights[keys % BUCKETS], len(texts)))
-            scores = 1 / (1 + np.exp(-np.clip(np.concatenate(sums) + model.bias, -700, 700)))
+            scores = np.exp(-np.logaddexp(0, -(np.concatenate(sums) + model.bias)))
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores)], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
