@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ def elapsed_days(later_ms: Column, earlier_ms: Column) -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond instant (the session time zone is UTC)."""
-    return F.to_date(F.timestamp_millis(ms))
+    """UTC calendar date of an epoch-millisecond instant, whatever the session's time zone."""
+    return F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(ms / MS_PER_DAY).cast("int"))
 
 
 def midnights_between(later_ms: Column, earlier_ms: Column) -> Column:
@@ -31,7 +33,8 @@ def midnights_between(later_ms: Column, earlier_ms: Column) -> Column:
 
 def as_of_millis(as_of: str) -> Column:
     """An ISO instant (or date) as epoch milliseconds, in UTC."""
-    return F.unix_millis(F.to_timestamp(F.lit(as_of)))
+    at = dt.datetime.fromisoformat(as_of)
+    return F.lit(int((at if at.tzinfo else at.replace(tzinfo=dt.UTC)).timestamp() * 1000))
 
 
 def date_lit(d: str) -> Column:

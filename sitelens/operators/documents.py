@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions.bags import param
-from sitelens.operators.hits import typed_entries
+from sitelens.operators.hits import as_written, typed_entries
 from sitelens.operators.sessions import SITE, event_order
 
 
-def _entries_rows(obj: Column, source: str, item_number: Column | None = None) -> Column:
-    """(source, item_number, name, slot, value) structs for an object's keys, JSON nulls included."""
+def _entries_rows(obj: Column, source: str, texts: Column, item_number: Column | None = None) -> Column:
+    """(source, item_number, name, slot, value) structs for an object's keys, JSON nulls included.
+
+    `texts` gives the object's values as written, by key.
+    """
     m = F.try_variant_get(obj, "$", "map<string,variant>")
 
     def row(e):
@@ -27,7 +30,7 @@ def _entries_rows(obj: Column, source: str, item_number: Column | None = None) -
             (item_number if item_number is not None else F.lit(None)).cast("bigint").alias("item_number"),
             e["key"].alias("name"),
             slot.alias("slot"),
-            value.alias("value"),
+            as_written(slot, F.try_element_at(texts, e["key"]), value).alias("value"),
         )
 
     return F.coalesce(F.transform(F.map_entries(m), row), F.array())
@@ -38,14 +41,15 @@ def json_params(log: DataFrame) -> DataFrame:
     ec = F.try_parse_json("ecommerce")
     dl = F.try_parse_json("datalayer")
     items = F.try_variant_get(ec, "$.items", "array<variant>")
-    order_keys = F.filter(_entries_rows(ec, "ecommerce"), lambda r: r["name"] != "items")
+    item_texts = F.from_json("ecommerce", "items array<map<string,string>>")["items"]
+    order_keys = F.filter(_entries_rows(ec, "ecommerce", F.from_json("ecommerce", "map<string,string>")), lambda r: r["name"] != "items")
     item_keys = F.flatten(
         F.coalesce(
-            F.transform(items, lambda it, i: _entries_rows(it, "item", i + 1)),
+            F.transform(items, lambda it, i: _entries_rows(it, "item", F.get(item_texts, i), i + 1)),
             F.array(),
         )
     )
-    rows = F.concat(order_keys, item_keys, _entries_rows(dl, "datalayer"))
+    rows = F.concat(order_keys, item_keys, _entries_rows(dl, "datalayer", F.from_json("datalayer", "map<string,string>")))
     return log.select("event_id", F.inline(rows))
 
 
@@ -106,12 +110,15 @@ PROTECTED = (
 )
 
 
+#: Layers that site owners fill with whatever they like.
+CUSTOM_LAYERS = ("datalayer",)
+
+
 def merge_layers(layers: list[tuple[str, Column]], protected=PROTECTED) -> Column:
     """Merge entry arrays (name, slot, value), highest priority first, into one array with the winning layer.
 
-    A name takes the value of the highest layer that has it; protected names
-    are taken only from the highest layer that carries them and never from a
-    lower, custom layer that tries to override them.
+    A name takes the value of the highest layer that has it.  Protected names
+    are never taken from a custom layer, even if no other layer has them.
     """
     def tag(layer: str):
         return lambda e: F.struct(
@@ -119,7 +126,10 @@ def merge_layers(layers: list[tuple[str, Column]], protected=PROTECTED) -> Colum
         )
 
     tagged = [F.transform(entries, tag(layer)) for layer, entries in layers]
-    allowed = [tagged[0]] + [F.filter(t, lambda e: ~e["name"].isin(*protected)) for t in tagged[1:]]
+    allowed = [
+        F.filter(t, lambda e: ~e["name"].isin(*protected)) if layer in CUSTOM_LAYERS else t
+        for (layer, _), t in zip(layers, tagged)
+    ]
     stacked = F.concat(*[F.coalesce(a, F.array()) for a in allowed])
     names = F.transform(stacked, lambda e: e["name"])
     return F.filter(stacked, lambda e, i: F.array_position(names, e["name"]) == i + 1)

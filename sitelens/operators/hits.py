@@ -111,7 +111,7 @@ def check_columns(parsed: DataFrame, sender_agent: str = SENDER_AGENT) -> DataFr
         bad_format.alias("bad_format"),
         F.coalesce(offline & (F.col("b_event_name") == "page_view"), F.lit(False)).alias("offline_page_view"),
         F.coalesce(
-            offline & ~(F.coalesce(F.col("api_key_valid"), F.lit(False)) & (F.col("user_agent") == sender_agent)),
+            offline & ~(F.coalesce(F.col("api_key_valid"), F.lit(False)) & F.coalesce(F.col("user_agent") == sender_agent, F.lit(False))),
             F.lit(False),
         ).alias("offline_auth"),
     )
@@ -177,11 +177,6 @@ def geo_enrich(hits: DataFrame) -> DataFrame:
     return hits.select("hit_id", *geo_columns())
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only when the table is proven small; otherwise leave the join to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def access_checks(hits: DataFrame, lists: DataFrame) -> DataFrame:
     """Hits with `access_reason`: 'origin' outside a non-empty allow list, else 'banned_ip', else NULL.
 
@@ -191,8 +186,8 @@ def access_checks(hits: DataFrame, lists: DataFrame) -> DataFrame:
     allowed = lists.where(F.col("list_name") == "allowed_origin").select(F.col("value").alias("__origin")).distinct()
     banned = lists.where(F.col("list_name") == "banned_ip").select(F.col("value").alias("__ip")).distinct()
     has_allowed = allowed.limit(1).count() > 0
-    allowed = bounded_broadcast(allowed.select("__origin", F.lit(True).alias("__allowed")))
-    banned = bounded_broadcast(banned.select("__ip", F.lit(True).alias("__banned")))
+    allowed = allowed.select("__origin", F.lit(True).alias("__allowed"))
+    banned = banned.select("__ip", F.lit(True).alias("__banned"))
     j = hits.join(allowed, hits.origin == allowed.__origin, "left").join(banned, hits.ip == banned.__ip, "left")
     reason = F.when(
         F.lit(has_allowed) & F.col("origin").isNotNull() & F.col("__allowed").isNull(), F.lit("origin")
@@ -288,13 +283,24 @@ def _value_text(x: Column) -> Column:
     return F.when(t == "STRING", F.try_variant_get(x, "$", "string")).when(t != "VOID", F.to_json(x))
 
 
-def typed_entries(obj: Column) -> Column:
-    """An object's keys as (name, slot, value text) structs; JSON null values are left out."""
+def as_written(slot: Column, text: Column | None, otherwise: Column) -> Column:
+    """A number's text from the JSON itself, where `text` has it, so that 66.0 does not become 66."""
+    return otherwise if text is None else F.when(slot.isin("int", "float"), F.coalesce(text, otherwise)).otherwise(otherwise)
+
+
+def typed_entries(obj: Column, texts: Column | None = None) -> Column:
+    """An object's keys as (name, slot, value text) structs; JSON null values are left out.
+
+    `texts` may give the object's values as written, by key.
+    """
     m = F.try_variant_get(obj, "$", "map<string,variant>")
     entries = F.transform(
         F.map_entries(m),
         lambda e: F.struct(
-            e["key"].alias("name"), _slot(e["value"]).alias("slot"), _value_text(e["value"]).alias("value")
+            e["key"].alias("name"),
+            _slot(e["value"]).alias("slot"),
+            as_written(_slot(e["value"]), None if texts is None else F.try_element_at(texts, e["key"]), _value_text(e["value"]))
+            .alias("value"),
         ),
     )
     return F.filter(entries, lambda e: e["slot"].isNotNull())
@@ -303,8 +309,9 @@ def typed_entries(obj: Column) -> Column:
 def payload_load(hits: DataFrame) -> DataFrame:
     """Typed parameter entries of each bag object in the hit bodies, one row per key with a value."""
     p = parse_hits(hits).where(F.col("is_object"))
+    texts = F.from_json("body", ", ".join(f"{b} map<string,string>" for b in BAG_OBJECTS))
     bags = F.array(
-        *[F.struct(F.lit(b).alias("bag"), typed_entries(_v(f"$.{b}")).alias("entries")) for b in BAG_OBJECTS]
+        *[F.struct(F.lit(b).alias("bag"), typed_entries(_v(f"$.{b}"), texts[b]).alias("entries")) for b in BAG_OBJECTS]
     )
     per_bag = p.select("hit_id", F.inline(bags))
     return per_bag.select("hit_id", "bag", F.inline_outer("entries")).where(F.col("name").isNotNull())

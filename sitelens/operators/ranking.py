@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 64
-
 
 def percent_rank_table(df: DataFrame, key: str, out: str, descending: bool = False,
                        lone: float = 1.0) -> DataFrame:
@@ -28,7 +26,8 @@ def percent_rank_table(df: DataFrame, key: str, out: str, descending: bool = Fal
     counts = df.groupBy(F.col(key)).agg(F.count(F.lit(1)).alias("__rows")).select(
         "*", k.alias("__rank_key")
     )
-    cuts = counts.approxQuantile("__rank_key", [i / RANGES for i in range(1, RANGES)], 1.0 / (4 * RANGES))
+    ranges = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cuts = counts.approxQuantile("__rank_key", [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))
     cuts = sorted(set(cuts))
     if cuts:
         cut_arr = F.array(*[F.lit(float(c)) for c in cuts])
