@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.days import as_of_millis, utc_date
 from sitelens.operators.documents import json_params, merge_params
 from sitelens.operators.hits import check_columns, parse_hits, payload_load
+from sitelens.plans.collector import collect_hits, write_collected
 from sitelens.plans.user_reports import _exact_difference
 from sitelens.sources.event_log import SORT_WITHIN_FILES, EventStore
 from sitelens.sources.tables import new_run_dir, read_table
@@ -110,3 +111,14 @@ def test_landed_files_are_in_order(spark, data_root):
     files = sorted(glob.glob(f"{_local(folder)}/*.parquet"), key=lambda f: os.stat(f).st_mtime_ns)
     ids = [i for f in files for i in pq.ParquetFile(f).read(columns=["hit_id"])["hit_id"].to_pylist()]
     assert len(files) >= 4 and ids == sorted(ids)
+
+
+def test_collecting_the_same_hits_again_changes_no_stored_row(spark, data_root):
+    tables = [read_table(spark, f"{data_root}/sf0.001", name) for name in ("hits", "access_lists", "events_raw")]
+    store = new_run_dir(spark, "collected")
+    stored = []
+    for part in ("hit_id % 2 = 0", "true", "true"):
+        write_collected(collect_hits(tables[0].where(part), *tables[1:]), store)
+        stored.append([spark.read.parquet(f"{store}/{name}").count() for name in ("events_raw", "rejects", "decisions")])
+    assert stored[0][0] > 0 and stored[0] != stored[1] == stored[2]
+    assert stored[2][2] == tables[0].count()
