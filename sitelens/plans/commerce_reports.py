@@ -9,7 +9,7 @@ from sitelens.functions.ecommerce import items_revenue, order_value, parse_order
 from sitelens.operators.commerce import ITEM_COLUMNS, ecommerce_items, transactions
 from sitelens.operators.scan import session_scope
 from sitelens.operators.sessions import money_sum
-from sitelens.sources.tables import read_table
+from sitelens.sources.tables import materialize, read_table
 
 START, END = "2024-01-01", "2024-03-31"
 
@@ -109,6 +109,50 @@ def order_item_reconciliation(log: DataFrame, start: str = START, end: str = END
     )
 
 
+def product_affinity(log: DataFrame, start: str = START, end: str = END) -> DataFrame:
+    """Item pairs that share an order, with support, confidence in both directions and lift.
+
+    Purchase rows with one transaction id are one order; a row without an id is its own.
+    Orders without item ids count nowhere.
+    """
+    rows = session_scope(log, start, end).where(F.col("event_name") == "purchase").select(
+        "event_id", parse_order("ecommerce").alias("order")
+    )
+    transaction = F.col("order.transaction_id")
+    bought = rows.select(
+        transaction.alias("transaction_id"),
+        F.when(transaction.isNull(), F.col("event_id")).alias("single_event"),
+        F.explode("order.items.item_id").alias("item"),
+    ).where("item is not null")
+    orders = materialize(
+        bought.groupBy("transaction_id", "single_event").agg(F.sort_array(F.collect_set("item")).alias("items")).select("items")
+    )
+    total = F.lit(orders.count())
+    per_item = orders.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("orders"))
+    pairs = F.expr(
+        "flatten(transform(items, (a, i) -> transform(slice(items, i + 2, size(items)), b -> struct(a as item_a, b as item_b))))"
+    )
+    together = (
+        orders.select(F.explode(pairs).alias("pair")).groupBy("pair.item_a", "pair.item_b").agg(F.count("*").alias("orders_together"))
+    )
+    both = F.col("orders_together")
+    return (
+        together.join(per_item.toDF("item_a", "orders_a"), "item_a")
+        .join(per_item.toDF("item_b", "orders_b"), "item_b")
+        .select(
+            "item_a", "item_b", "orders_a", "orders_b", "orders_together",
+            (both / total).alias("support"),
+            (both / F.col("orders_a")).alias("confidence_a_to_b"),
+            (both / F.col("orders_b")).alias("confidence_b_to_a"),
+            (both * total / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+        )
+    )
+
+
+def run_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_affinity(read_table(spark, data_dir, "events_raw"))
+
+
 def run_ecommerce_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items(read_table(spark, data_dir, "events_raw"))
 
