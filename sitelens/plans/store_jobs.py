@@ -54,3 +54,10 @@ def run_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     store = EventStore.create(spark, new_run_dir(spark, "erase_users"), log, profile_snapshot(log), refused)
     return store.erase(read_table(spark, data_dir, "erasure_requests"))
+
+
+def run_deduplicate_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log and clean it of events stored more than once; returns those events."""
+    log = read_table(spark, data_dir, "events_raw")
+    none = log.select("client_id").limit(0)
+    return EventStore.create(spark, new_run_dir(spark, "deduplicate_log"), log, none, none).deduplicate()

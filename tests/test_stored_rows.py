@@ -122,3 +122,26 @@ def test_collecting_the_same_hits_again_changes_no_stored_row(spark, data_root):
         stored.append([spark.read.parquet(f"{store}/{name}").count() for name in ("events_raw", "rejects", "decisions")])
     assert stored[0][0] > 0 and stored[0] != stored[1] == stored[2]
     assert stored[2][2] == tables[0].count()
+
+
+def test_one_copy_of_each_event_stays_and_no_row_is_lost(spark):
+    def row(event, day, processed, name="page_view"):
+        entry = {"name": "processing_event_timestamp", "value": {"string": None, "int": processed}}
+        return {"event_id": event, "event_date": day, "client_id": "c", "event_name": name, "gtm_data": [entry]}
+
+    log = event_rows(spark, [
+        row("a", "2024-01-01", None), row("a", "2024-01-02", 5), row("a", "2024-01-03", 9),
+        row("b", "2024-01-03", 7), row("b", "2024-01-03", 7), row("c", "2024-01-04", 1), row("A", "2024-01-04", 1),
+    ])
+    none = log.select("client_id").limit(0)
+    store = EventStore.create(spark, new_run_dir(spark, "store"), log, none, none)
+    untouched = glob.glob(f"{_local(store.log_path)}/event_date=2024-01-0[24]/*.parquet")
+    found = {(r[0], r[1], str(r[2]), r[3]) for r in store.deduplicate().collect()}
+    assert found == {("a", 3, "2024-01-02", 5), ("b", 2, "2024-01-03", 7)}
+    left = spark.read.parquet(store.log_path)
+    assert sorted(r.event_id for r in left.select("event_id").collect()) == ["A", "a", "b", "c"]
+    removed = spark.read.parquet(f"{store.root}/quarantine/*")
+    assert left.unionByName(removed).select(log.columns).exceptAll(log).count() == 0
+    assert left.count() + removed.count() == log.count()
+    assert all(os.path.exists(f) for f in untouched)
+    assert store.deduplicate().count() == 0
