@@ -3,8 +3,8 @@
 Session and page windows are bounded by the size of one visit, so they run as
 ordinary windows.  Client-wide values are never windowed over the client (one
 client may hold a large share of all rows): they are computed with a grouped
-aggregate, which combines partially before the shuffle, and joined back on
-client_id, where adaptive execution splits a skewed client across tasks.
+aggregate, which combines partially before the shuffle, written as a table and joined
+back on client_id, where adaptive execution splits a skewed client across tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.bags import param
 from sitelens.functions.days import as_of_millis, elapsed_days
 from sitelens.operators.sessions import OFFLINE, SITE, event_order, trunc_div
+from sitelens.sources.tables import written
 
 FULL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -71,7 +72,7 @@ def custom_dimension(
     rows = log.select("client_id", "event_id", "event_timestamp", v.alias("v"))
     order = F.when(F.col("v").isNotNull(), event_order()) if ignore_nulls else event_order()
     agg = F.min_by("v", order) if touch == "first" else F.max_by("v", order)
-    per_client = rows.groupBy("client_id").agg(agg.alias("value"))
+    per_client = written(rows.groupBy("client_id").agg(agg.alias("value")))
     return rows.join(per_client, "client_id", "left").select("event_id", "value")
 
 
@@ -87,7 +88,7 @@ def user_recency(log: DataFrame, as_of: str = "2024-04-15T00:00:00Z") -> DataFra
         param("user_data", "user_first_session_timestamp", "int").alias("first"),
         param("user_data", "user_last_session_timestamp", "int").alias("last"),
     )
-    latest = rows.groupBy("client_id").agg(F.max_by("last", event_order()).alias("user_last_session_timestamp"))
+    latest = written(rows.groupBy("client_id").agg(F.max_by("last", event_order()).alias("user_last_session_timestamp")))
     now = as_of_millis(as_of)
     last, first = F.col("user_last_session_timestamp"), F.col("first")
     return rows.join(latest, "client_id", "left").select(

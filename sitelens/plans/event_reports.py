@@ -21,7 +21,7 @@ from sitelens.operators.hits import allow_duplicate_keys
 from sitelens.operators.params import STANDARD_PARAMS, lift_all
 from sitelens.operators.scan import scoped_scan
 from sitelens.operators.sessions import OFFLINE, SITE, event_order, trunc_div
-from sitelens.sources.tables import read_table
+from sitelens.sources.tables import read_table, written
 
 START, END, AS_OF = "2024-01-01", "2024-03-31", "2024-04-15T00:00:00Z"
 FULL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -39,9 +39,9 @@ def events(log: DataFrame, start: str = START, end: str = END, date_scope: str =
     session_all = ordered.rowsBetween(*FULL)
     page = Window.partitionBy("session_id", "page_id")
     site = F.col("event_origin") != OFFLINE
-    latest = ev.groupBy("client_id").agg(
+    latest = written(ev.groupBy("client_id").agg(
         F.max_by("user_last_session_timestamp", event_order()).alias("__last_session_ts")
-    )
+    ))
     ev = ev.join(latest, "client_id", "left")
     now = as_of_millis(as_of)
     n = F.col("session_number")
@@ -111,7 +111,7 @@ def events_debug(log: DataFrame, start: str = START, end: str = END) -> DataFram
     """Per event in event-date scope: the client's and session's latest bags, its own bags, sequence numbers
     and the typed entries shredded from its ecommerce and dataLayer documents."""
     ev = scoped_scan(log, start, end, "event")
-    client_latest = ev.groupBy("client_id").agg(F.max_by("user_data", event_order()).alias("latest_user_data"))
+    client_latest = written(ev.groupBy("client_id").agg(F.max_by("user_data", event_order()).alias("latest_user_data")))
     session_latest = ev.groupBy("session_id").agg(
         F.max_by("session_data", event_order()).alias("latest_session_data")
     )

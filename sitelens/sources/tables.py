@@ -51,3 +51,14 @@ def materialize(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write `df` as a table of its own in the shared folder and read it back.
+
+    Used for per-client values that are joined to all rows of the clients: adaptive
+    execution splits a heavy client only if no aggregate lies directly under the join.
+    """
+    path = new_run_dir(df.sparkSession, "written")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
