@@ -10,6 +10,7 @@ from sitelens.operators.sessionize import TIMEOUT_MS, sessionize
 from sitelens.plans.collector import collect_hits
 from sitelens.sources.tables import new_run_dir, read_table
 from sitelens.streaming.collect import LAPSE_DAYS, MS_PER_DAY, Hit, Visit, collect_hits_stream, follow
+from sitelens.streaming.offline import append_backend_events
 from sitelens.streaming.sources import file_stream, run_to_end
 
 MINUTE = 60_000
@@ -64,3 +65,19 @@ def test_a_stream_stopped_and_restarted_stores_what_the_batch_stores(spark, data
 
     refused = spark.read.parquet(f"{out}/refused_events")
     assert rows(spark.read.parquet(f"{out}/events_raw").unionByName(refused.drop("reason"))) == rows(batch.events)
+
+
+def test_backend_events_reach_the_log_and_unknown_pages_the_reject_table(spark, data_root):
+    hits, log = (read_table(spark, f"{data_root}/sf0.01", name) for name in ("hits", "events_raw"))
+    backend = hits.where("user_agent = 'Backend Sender - Streaming Protocol'")
+    log = log.where("crc32(page_id) % 3 > 0")  # so that some of the pages are unknown
+    out = new_run_dir(spark, "test")
+    for batch_id in (0, 0):  # a repeated micro-batch
+        append_backend_events(backend, batch_id, log, out)
+    attached = {r.hit_id for r in spark.read.parquet(f"{out}/attached").collect()}
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert attached and rejects and {r.reject_reason for r in rejects} == {"unknown_page"}
+    assert attached.isdisjoint(r.hit_id for r in rejects)
+    stored = spark.read.parquet(f"{out}/events_raw")
+    assert stored.count() + spark.read.parquet(f"{out}/refused_events").count() == len(attached)
+    assert stored.where("event_origin != 'Streaming Protocol' or consent_data is not null or exists(page_data, x -> x.name = 'page_status_code')").isEmpty()
