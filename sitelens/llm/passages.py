@@ -141,7 +141,8 @@ def shared_passages(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, i
     at = np.minimum(np.searchsorted(values, x), len(values) - 1)
     known = np.flatnonzero(values[at] == x)
     found: list[tuple[int, int, int, int]] = []
-    runs: list[tuple[int, int, int, int]] = []  # equal runs that may make one passage
+    # equal runs that may make one passage; the last figure is how much further back a run reaches over the one before
+    runs: list[tuple[int, int, int, int, int]] = []
     i = 0
 
     def similar(start: int, end: int, other: int, other_end: int) -> bool:
@@ -149,13 +150,22 @@ def shared_passages(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, i
         common = len(np.intersect1d(p, q, assume_unique=True))
         return common >= SIMILARITY * (len(p) + len(q) - common)
 
-    def close() -> None:
-        whole = [(runs[0][0], runs[-1][1], runs[0][2], runs[-1][3])] if runs else []
-        for now in whole if whole and similar(*whole[0]) else runs:
+    def joined(some: list[tuple[int, int, int, int, int]]) -> tuple[int, int, int, int]:
+        start, _, other, _, back = some[0]
+        return start - back, some[-1][1], other - back, some[-1][3]
+
+    def fits() -> bool:
+        """Whether the last run goes on with the passage of those before it."""
+        start, end, other, other_end = joined(runs)
+        equal = sum(run[1] - run[0] for run in runs) + runs[0][4]
+        return runs[-1][2] >= runs[-2][3] and equal >= SIMILARITY * (end - start + other_end - other - equal)
+
+    def keep(some: list[tuple[int, int, int, int, int]]) -> None:
+        whole = [joined(some)] if some else []
+        for now in whole if whole and similar(*whole[0]) else [joined([run]) for run in some]:
             if min(now[1] - now[0], now[3] - now[2]) + SHINGLE_WORDS - 1 >= MIN_WORDS:
                 more = SHINGLE_WORDS - 1
                 found.append((now[0], now[1] + more, now[2], now[3] + more))
-        runs.clear()
 
     while i < len(known):
         start = int(known[i])
@@ -166,16 +176,17 @@ def shared_passages(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, i
         differ = np.flatnonzero(x[start : start + n] != y[other : other + n])
         end = start + (int(differ[0]) if len(differ) else n)
         other_end = other + end - start
-        while start and other and x[start - 1] == y[other - 1] and not (runs and start == runs[-1][1]):
-            start, other = start - 1, other - 1
-        if runs:
-            equal = sum(run[1] - run[0] for run in runs) + end - start
-            union = end - runs[0][0] + other_end - runs[0][2] - equal
-            if start < runs[-1][1] or other < runs[-1][3] or equal < SIMILARITY * union:
-                close()
-        runs.append((start, end, other, other_end))
+        n = min(start, other)
+        differ = np.flatnonzero(x[start - n : start] != y[other - n : other])
+        n -= int(differ[-1]) + 1 if len(differ) else 0
+        back = max(0, runs[-1][1] - start + n) if runs else 0
+        runs.append((start - n + back, end, other - n + back, other_end, back))
+        if len(runs) > 1 and not fits():
+            keep(runs[:-1])
+            while len(runs) > 1 and not fits():
+                del runs[0]
         i = int(np.searchsorted(known, end))
-    close()
+    keep(runs)
     return found
 
 

@@ -6,6 +6,7 @@ import random
 
 from sitelens.llm import passages, simhash
 from sitelens.llm.components import connected_components
+from sitelens.llm.words import hash_words
 
 
 def test_fingerprint_of_odd_texts():
@@ -64,3 +65,14 @@ def test_planted_passages_are_found_and_clean_documents_are_not(documents, prose
         part = dict(texts)[r.doc_id][r.start : r.end]
         assert r.first_id == 0 and part.startswith(" ".join(edited[:30])) and part.endswith(" ".join(edited[31:]))
     assert passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passage_is_whole_if_its_opening_also_stands_earlier(prose):
+    passage = prose(55, 100)
+    opening = " ".join(passage.split()[:10])
+    edited = passage.split()
+    edited[30] = "changed"
+    other = hash_words([f"{prose(20, 1)} {opening} {prose(30, 2)} {passage} {prose(20, 3)}".encode()]).hash
+    for copy in (passage, " ".join(edited)):
+        own = hash_words([f"{prose(40, 4)} {copy} {prose(40, 5)}".encode()]).hash
+        assert passages.shared_passages(own, other) == [(40, 95, 60, 115)]
