@@ -36,9 +36,9 @@ from sitelens.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_WORDS = 50
 SIMILARITY = 0.8
-HASHES = 2
-#: Words that must agree on one side of the least shingle, itself included.
-SIDE_WORDS = 24
+HASHES = 4
+#: Words that must agree on one side of the least shingle, itself included.  A changed word leaves so many on one side nearly everywhere.
+SIDE_WORDS = 12
 _PLACE_BITS = np.uint64(28)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from sitelens.llm import passages, simhash
 from sitelens.llm.components import connected_components
 from sitelens.llm.words import hash_words
@@ -76,3 +78,15 @@ def test_passage_is_whole_if_its_opening_also_stands_earlier(prose):
     for copy in (passage, " ".join(edited)):
         own = hash_words([f"{prose(40, 4)} {copy} {prose(40, 5)}".encode()]).hash
         assert passages.shared_passages(own, other) == [(40, 95, 60, 115)]
+
+
+def test_short_passages_with_a_changed_word_share_a_key(prose):
+    met = 0
+    for i in range(300):
+        words = prose(50 + i % 11, i).split()
+        edited = [*words]
+        edited[len(words) // 2] = "changed"
+        texts = (f"{prose(60, 1000 + i)} {' '.join(words)} {prose(60, 2000 + i)}", f"{prose(60, 3000 + i)} {' '.join(edited)} {prose(60, 4000 + i)}")
+        one, two = (passages._keys(hash_words([text.encode()]).hash)[0] for text in texts)
+        met += bool(np.isin(one, two).any())
+    assert met >= 0.98 * 300
