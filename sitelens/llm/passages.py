@@ -14,9 +14,12 @@ shingle was changed.
 
 A passage that thousands of documents share would give millions of pairs.  So of all
 documents whose windows meet, each is compared, word by word, with the first one only.
-Windows that this leaves without a near copy may still have one among the others.  For
-those, every stretch of MIN_WORDS words around them becomes a key of its own.  Documents
-that meet there hold the same passage, so comparing each with the first is enough.
+Windows that this leaves without a near copy may still have one among the others.  Up to
+GROUP of them are all compared with each other.  Larger groups are split by further
+hashes of the text around, each part gets a first document of its own, and so on.
+At last, every stretch of MIN_WORDS words around windows still without a copy becomes a
+key of its own.  Documents that meet there hold the same passage, so comparing each with
+the first is enough.
 """
 
 from __future__ import annotations
@@ -39,6 +42,10 @@ SIMILARITY = 0.8
 HASHES = 4
 #: Words that must agree on one side of the least shingle, itself included.  A changed word leaves so many on one side nearly everywhere.
 SIDE_WORDS = 12
+#: As many documents are all compared with each other.
+GROUP = 8
+#: Larger groups are split up to LEVELS times, in TREES independent ways for each stretch around a window.
+LEVELS, TREES = 5, 4
 _PLACE_BITS = np.uint64(28)
 
 
@@ -233,6 +240,74 @@ def _stretches(texts: DataFrame, spots: DataFrame) -> DataFrame:
     return texts.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(run, "key long, doc_id long")
 
 
+def _further_hashes(texts: DataFrame, spots: DataFrame) -> DataFrame:
+    """(doc_id, place, tree, further) for each of `spots` (doc_id, place): LEVELS hashes by which to split its group.
+
+    A passage around the place is close to one of the stretches of its length that begin
+    every SHINGLE_WORDS words.  Near copies mostly have the same least hash there.
+    """
+    places = spots.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    length = MIN_WORDS - SHINGLE_WORDS + 1
+    reach = np.arange(1 - length, 1, SHINGLE_WORDS)
+    trees = len(reach) * TREES
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for doc_id, text, places in zip(*part.columns):
+                plain, at = shingles(hash_words([(text.as_py() or "").encode()]).hash), np.array(places.as_py())
+                starts = np.clip(at[:, None] + reach, 0, len(plain) - length)
+                within = starts[:, :, None] + np.arange(length)
+                least = [mixed(plain, HASHES + 1 + i)[within].min(axis=2) for i in range(TREES * LEVELS)]
+                further = np.stack(least, axis=2).view(np.int64).ravel()
+                ends = pa.array(np.arange(0, len(further) + 1, LEVELS, dtype=np.int32))
+                columns = [
+                    pa.array(np.full(len(at) * trees, doc_id.as_py())), pa.array(np.repeat(at, trees)),
+                    pa.array(np.tile(np.arange(trees), len(at))), pa.ListArray.from_arrays(ends, pa.array(further)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "tree", "further"])
+
+    rows = texts.join(places, "doc_id").select("doc_id", "text", "places")
+    return rows.mapInArrow(run, "doc_id long, place long, tree long, further array<long>")
+
+
+def _without_copy(spots: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of `spots` (doc_id, place, any others) that lie in none of the passages `found`."""
+    covered = found.select("doc_id", "first_word", "end_word").union(found.select("other_id", "other_first_word", "other_end_word"))
+    inside = (spots["doc_id"] == covered["doc_id"]) & spots["place"].between(covered["first_word"], covered["end_word"] - 1)
+    return spots.join(covered, inside, "left_anti")
+
+
+def _meeting(spots: DataFrame, chosen: str) -> DataFrame:
+    """Pairs (doc_id, other_id) of windows with the same key that reach far enough for a passage; the lesser one is `chosen`."""
+    others = spots.where(chosen).select(
+        "key", F.col("doc_id").alias("other_id"), F.col("before").alias("other_before"), F.col("after").alias("other_after")
+    )
+    overlap = F.least("before", "other_before") + F.least("after", "other_after") + SHINGLE_WORDS
+    return spots.join(others, "key").where((F.col("doc_id") > F.col("other_id")) & (overlap >= MIN_WORDS)).select("doc_id", "other_id").distinct()
+
+
+def _among_others(shared: DataFrame, pairs: DataFrame, found: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`pairs` and `found` with those among documents that have no near copy in the first one of their group."""
+    new = found
+    left = shared.where("doc_id > first_id").select("key", "doc_id", "place", "before", "after")
+    for level in range(LEVELS + 1):
+        left = stored(_without_copy(left, new))
+        sizes = left.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).where("n > 1")
+        left = stored(left.join(sizes, "key"))
+        if left.isEmpty():
+            break
+        more = stored(_meeting(left, f"n <= {GROUP} or doc_id = first_id").join(pairs, ["doc_id", "other_id"], "left_anti"))
+        new = stored(compare(more, texts))
+        pairs, found = pairs.union(more), found.union(new)
+        left = left.where(f"n > {GROUP} and doc_id > first_id").drop("n", "first_id")
+        if level == 0:
+            left = stored(_without_copy(left, new))
+            left = left.join(_further_hashes(texts, left), ["doc_id", "place"]).withColumn("key", F.xxhash64("key", "tree")).drop("tree")
+        if level < LEVELS:
+            left = left.withColumn("key", F.xxhash64("key", F.col("further")[level]))
+    return pairs, found
+
+
 def _firsts(keyed: DataFrame) -> DataFrame:
     """(key, first_id) of the keys that several documents have."""
     ends = keyed.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
@@ -252,19 +327,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         made.join(stored(_firsts(made)), "key")
         .selectExpr("*", "spot >> 16 as place", "(spot >> 8) & 255 as before", "spot & 255 as after").drop("spot")
     )
-    first = shared.where("doc_id = first_id").select("key", F.col("before").alias("first_before"), F.col("after").alias("first_after"))
-    overlap = F.least("before", "first_before") + F.least("after", "first_after") + SHINGLE_WORDS
-    pairs = stored(
-        shared.where("doc_id > first_id").join(first, "key").where(overlap >= MIN_WORDS)
-        .select("doc_id", F.col("first_id").alias("other_id")).distinct()
-    )
+    pairs = stored(_meeting(shared, "doc_id = first_id"))
     involved = shared.select("doc_id").distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(involved, "doc_id", "left_semi"))
-    found = stored(compare(pairs, texts))
-
-    covered = found.select("doc_id", "first_word", "end_word").union(found.select("other_id", "other_first_word", "other_end_word"))
-    inside = (shared["doc_id"] == covered["doc_id"]) & shared["place"].between(covered["first_word"], covered["end_word"] - 1)
-    keyed = stored(_stretches(texts, shared.join(covered, inside, "left_anti")))
+    pairs, found = _among_others(shared, pairs, stored(compare(pairs, texts)), texts)
+    keyed = stored(_stretches(texts, _without_copy(shared, found)))
     more = keyed.join(_firsts(keyed), "key").where("doc_id > first_id").select("doc_id", F.col("first_id").alias("other_id")).distinct()
     found = found.union(compare(more.join(pairs, ["doc_id", "other_id"], "left_anti"), texts))
 

@@ -90,3 +90,20 @@ def test_short_passages_with_a_changed_word_share_a_key(prose):
         one, two = (passages._keys(hash_words([text.encode()]).hash)[0] for text in texts)
         met += bool(np.isin(one, two).any())
     assert met >= 0.98 * 300
+
+
+def test_near_copies_are_found_though_the_first_document_has_only_a_part(documents, prose):
+    texts = []
+    for i in range(0, 300, 10):
+        words = prose(54, i).split()
+        edited = [*words]
+        edited[27] = "changed"
+        parts = (words[3:51], words, edited)  # the first holds too little for a passage
+        texts += [(i + k, f"{prose(60, 1000 + i + k)} {' '.join(part)} {prose(60, 2000 + i + k)}") for k, part in enumerate(parts)]
+    shared = prose(48, 5000)  # many documents have this in common, and two of them more
+    longer = f"{shared} {prose(6, 5001)}".split()
+    for i in range(1000, 1040):
+        texts.append((i, f"{prose(60, 6000 + i)} {' '.join(longer) if i in (1020, 1030) else shared} {prose(60, 7000 + i)}"))
+        longer[27] = "changed" if i == 1020 else longer[27]
+    found = {r.doc_id for r in passages.repeated_passages(documents(texts)).collect()}
+    assert found == {i + k for i in range(0, 300, 10) for k in (1, 2)} | {1020, 1030}
