@@ -35,8 +35,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2048."""
-    return packing.packing_list(docs, default_tokenizer())
+    """Place every document's tokens in sequences of 2048; each piece comes with its token ids."""
+    return packing.pack_documents(docs, default_tokenizer())
 
 
 STAGES = [

@@ -175,9 +175,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
 
 def packing_list(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = cut(docs, tokenizer).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return place_pieces(stored(pieces)).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    return pack_documents(docs, tokenizer).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
 
 

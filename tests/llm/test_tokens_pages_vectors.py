@@ -7,6 +7,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sitelens.llm import html_text, packing, tokens, vector_search
 
 TEXTS = [None, "", "  ", "a\n\n b", "x <|endoftext|> y", "中文 😀 'S don't I'LL", "\r\n\t x", " " * 500 + "x", "word " * 5000]
@@ -47,6 +48,17 @@ def test_packed_documents_come_back_whole(documents):
     assert packing.packing_list(docs.limit(0), tokens.default_tokenizer()).count() == 0
 
 
+def test_last_stage_of_the_pipeline_gives_full_sequences(spark, documents):
+    docs = documents([(1, "a b"), (2, "word " * 3000), (3, "é")])
+    encoder = tokens.load_encoder(tokens.default_tokenizer())
+    sequences: dict[int, list] = {}
+    for r in corpus_pipeline.pack(spark, docs, "").orderBy("sequence_id", "offset").collect():
+        sequences.setdefault(r.sequence_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+        assert len(sequences[r.sequence_id]) == r.offset + r.length
+    want = [i for r in docs.collect() for i in [*tokens.token_ids(encoder, r.text), 0]]
+    assert sorted(i for ids in sequences.values() for i in ids) == sorted(want)
+
+
 def test_documents_in_token_files_stretch_over_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tokens, "BLOCK_TOKENS", 5)
     files = {"a": [1, 2, 9, 9, 3, *[4] * 17, 9], "b": [9, 5, 5], "c": [], "d": [7] * 12}
