@@ -6,8 +6,9 @@ least one piece stands unchanged in every such passage.  So all pieces are searc
 once in each text, and each hit is verified with Myers' bit-parallel edit distance.
 
 Texts are compared in lower case, with each run of white space as one space.  Items
-shorter than MIN_CHARACTERS (null and empty ones too) could turn up anywhere by chance
-and are not searched for.  A null text has no passages.
+shorter than MIN_CHARACTERS could turn up inside other words by chance, so they count only
+without errors and as whole words.  Null and empty items are not searched for.  A null text
+has no passages.
 """
 
 from __future__ import annotations
@@ -37,7 +38,11 @@ def normal(text: str | None) -> str:
 
 
 def errors_allowed(item: str) -> int:
-    return len(item) // CHARACTERS_PER_ERROR
+    return len(item) // CHARACTERS_PER_ERROR if len(item) >= MIN_CHARACTERS else 0
+
+
+def _cuts_word(text: str, place: int) -> bool:
+    return text[max(0, place - 1) : place].isalnum() and text[place : place + 1].isalnum()
 
 
 @lru_cache(maxsize=4)
@@ -93,6 +98,8 @@ def passages(text: str, items: Items) -> list[tuple[int, int, int, int]]:
         for start in sorted(starts):
             if start + len(item) - allowed <= free:
                 continue
+            if len(item) < MIN_CHARACTERS and (_cuts_word(text, start) or _cuts_word(text, start + len(item))):
+                continue
             if start >= free and text.startswith(item, start):
                 found.append((i, start, start + len(item), 0))
                 free = start + len(item)
@@ -158,7 +165,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
     size = 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").orderBy("item_id", "text").toLocalIterator():
         item = normal(text)
-        if len(item) < MIN_CHARACTERS:
+        if not item:
             continue
         if block and size + len(item) > BLOCK_CHARACTERS:
             yield tuple(block)

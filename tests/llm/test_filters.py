@@ -68,6 +68,15 @@ def test_passages_with_errors_are_found(spark, documents, prose):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words_without_errors(spark, documents):
+    texts = ["So: WHO wrote\n Hamlet? I know.", "Who wrote Hamlets?", "who wrote hamlet", "anywho wrote hamlet", "who wrote hamlot", "2+2 is 4"]
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet"), (2, "2+2"), (3, " ")], "item_id long, text string")
+    found = decontamination.find_passages(documents([*enumerate(texts)]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, texts[r.doc_id][r.start : r.end], r.errors) for r in found) == [
+        (0, 1, "WHO wrote\n Hamlet", 0), (2, 1, "who wrote hamlet", 0), (5, 2, "2+2", 0),
+    ]
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
