@@ -37,4 +37,8 @@ EXAMPLES = (
     <form><p>Vote: is the new clock too loud for you at night or just right?</p></form>
     <section class="comments"><p>It woke me up three times in the first night alone, but it looks good.</p></section></article>
     <footer><p>The Tower Post is printed on paper made from old copies of the Tower Post.</p></footer></body>""",
+    """<body><div class="has-sidebar"><div class="content-sidebar-wrap"><article class="post comments-open marked-main"><h1>Bees on the roof</h1>
+    <p>Three hives have stood on the roof of the library since April, and the bees have found the lime trees.</p><p>Nobody was stung.</p></article></div>
+    <div class="sidebar"><p>Open on all days except Monday, from nine in the morning until six.</p></div>
+    <div class="site-footer"><p>The library and its roof belong to the town and are cleaned once a week.</p></div></div></body>""",
 )

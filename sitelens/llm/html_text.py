@@ -37,11 +37,19 @@ MAIN_ELEMENTS = frozenset(["article", "main"])
 OTHER_ELEMENTS = frozenset("nav footer aside form button menu dialog".split())
 #: Names that pages commonly give to elements around the main text, and around anything else.
 MAIN_NAMES = re.compile(r"^(main|article|content|post|entry|story)([-_]?(main|body|content|text|article))?$", re.IGNORECASE)
+_OTHER = (
+    "comment|sidebar|cookie|consent|newsletter|subscribe|breadcrumb|footer|masthead|navigation"
+    "|nav|menu|header|notice|login|search|popup|modal|social|share|related|widget|replies|respond"
+)
 OTHER_NAMES = re.compile(
     r"^(ads?|adverts?|advertisement|banner|sponsor(ed)?|promo)([-_]|$)"
-    r"|comment|sidebar|cookie|consent|newsletter|subscribe|breadcrumb|footer|masthead|navigation|(^|[-_])(nav|menu|header|notice|login|search|popup|modal|social|share|related|widget|replies|respond)([-_s]|$)",
+    rf"|(^|[-_]|site|page|left|right|main|post)({_OTHER})s?([-_0-9]|list|form|area|box|bar|banner|text|body|wrap|$)",
     re.IGNORECASE,
 )
+#: Names that leave no doubt, so that an article inside is a comment or a teaser.
+WHOLE_NAMES = re.compile(rf"^({_OTHER})s?$", re.IGNORECASE)
+#: Names such as has-sidebar and comments-open tell how a page is set up, not what an element holds.
+STATE_NAMES = re.compile(r"(^|[-_])(has|with|without|no|is|open|opened|closed|enabled|disabled|on|off)([-_]|$)", re.IGNORECASE)
 WINDOW = ("words", "links", "words_before", "links_before", "words_after", "links_after", "in_main", "in_other", "heading")
 
 
@@ -68,7 +76,7 @@ class Node(NamedTuple):
 def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page; inline elements don't end a block."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # element, in main, in other, marked
+    stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # element, in main, in other (1 by a part of a name only), marked
     pieces: list[str] = []
     linked = links = 0
 
@@ -80,7 +88,7 @@ def blocks(page: str | None) -> list[Block]:
             words = text.count(" ") + 1
             _, main, other, marked = stack[-1]
             heading = any(re.fullmatch("h[1-6]", x[0]) for x in stack[-3:])
-            found.append(Block(text, words, min(1.0, linked / words), main, other, heading, marked))
+            found.append(Block(text, words, min(1.0, linked / words), main, other > 0, heading, marked))
         linked = 0
 
     def add(raw: str) -> None:
@@ -112,7 +120,12 @@ def blocks(page: str | None) -> list[Block]:
             _, main, other, marked = stack[-1]
             names = [] if name in ("html", "body") else [x for value in NAMED.findall(token[4]) for x in value.strip("\"'").split()]
             main = main or name in MAIN_ELEMENTS or any(map(MAIN_NAMES.search, names))
-            other = other or name in OTHER_ELEMENTS or name == "header" and not main or any(map(OTHER_NAMES.search, names))
+            if name == "main" or name == "article" and other == 1 and all(x[0] != "article" for x in stack):
+                other = 0  # it was only the name of a wrapper
+            if name in OTHER_ELEMENTS or name == "header" and not main or any(map(WHOLE_NAMES.search, names)):
+                other = 2
+            elif name not in MAIN_ELEMENTS and any(OTHER_NAMES.search(x) and not STATE_NAMES.search(x) for x in names):
+                other = max(other, 1)
             if name == "p" and stack[-1][0] == "p":
                 stack.pop()
             stack.append((name, main, other, marked or "marked-main" in names))

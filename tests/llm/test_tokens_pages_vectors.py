@@ -85,6 +85,21 @@ def test_main_text_without_the_rest():
         assert html_text.main_text(odd) in ("", "<")
 
 
+def test_main_text_inside_wrappers_named_after_other_parts():
+    text = "<h1>Title</h1><p>The first of two paragraphs, with some more words in it.</p><p>Short.</p>"
+    other = '<{0} class="{1}"><p>Something else that has nothing to do with the text of this page.</p></{0}>'
+    for start, end in (
+        ('<div class="has-sidebar"><article>', "</article>"), ('<div><article class="post comments-open">', "</article>"),
+        ('<div class="with-footer"><div class="content">', "</div>"), ('<div class="content-sidebar-wrap"><main>', "</main>"),
+        ('<div id="page-footer-layout"><article class="commentary">', "</article>"), ('<div class="no-comments"><div class="entry-content">', "</div>"),
+    ):
+        for name in ("sidebar", "left-sidebar", "comment-list", "site-footer", "cookie-notice", "commentlist", "sidebar-right"):
+            page = f"<body>{start}{text}{end}{other.format('div', name)}</div>{other.format('section', 'comments')}</body>"
+            assert html_text.main_text(page) == "Title\nThe first of two paragraphs, with some more words in it.\nShort.", (start, name)
+    comments = '<div id="comments"><ol class="comment-list"><li class="comment"><article class="comment-body"><p>I was there too, and I saw it all.</p></article></li></ol></div>'
+    assert html_text.main_text(f"<body><main><article>{text}</article>{comments}</main></body>").endswith("Short.")
+
+
 def test_recall_and_scores_of_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((700, 24)) + 2 * rng.standard_normal((10, 24))[rng.integers(0, 10, 700)]
