@@ -3,13 +3,13 @@
 Strict patterns with checks (address parts, card checksums, digit counts) find the plain
 cases, and these always count.  Broad patterns then propose further, overlapping spans.
 Gradient-boosted trees judge those by their format and by the text around them.  The
-trees learn from the strict finds: a proposal that overlaps one is a true case.  Only
-scores from a threshold up are added, set where proposals reached PRECISION on rows kept
-out of learning.
+trees learn from the marked texts in `example_spans`, which hold forms that the strict
+patterns miss, such as phone numbers without a country code.  Only scores from a
+threshold up are added, set where proposals reached PRECISION on examples kept out of
+learning.
 
-Positions count characters from 0, ends exclusive.  A null text has no spans.  Without
-true and false proposals to learn from, only the strict finds count.  All of it runs as
-DataFrame expressions.
+Positions count characters from 0, ends exclusive.  A null text has no spans.  All of it
+runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.llm.example_spans import example_rows
 from sitelens.llm.store import stored
 from sitelens.sources.tables import read_table
 
@@ -44,8 +45,6 @@ FEATURES = (
     "joined_before", "joined_after", "quoted", "assigned", "named_contact", "named_payment", "named_machine",
 )
 CONTEXT = 24
-#: Proposals used for learning and for setting the threshold at most; beyond it those with the smallest hash are taken.
-TRAINING_SPANS = 20_000
 PRECISION = 0.98
 
 
@@ -73,15 +72,19 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike("[0-9@]"), found).otherwise(none)
 
 
+def _checksum_holds(digits: Column) -> Column:
+    padded = F.lpad(digits, 20, "0")
+    single = [F.substring(padded, i, 1).cast("int") for i in range(2, 21, 2)]
+    doubled = [F.substring(F.translate(padded, "0123456789", "0246813579"), i, 1).cast("int") for i in range(1, 20, 2)]
+    return reduce(Column.__add__, single + doubled) % 10 == 0
+
+
 def _valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     if kind == "ip":
         return value.rlike(r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$")
     if kind == "card":
-        padded = F.lpad(digits, 20, "0")
-        single = [F.substring(padded, i, 1).cast("int") for i in range(2, 21, 2)]
-        doubled = [F.substring(F.translate(padded, "0123456789", "0246813579"), i, 1).cast("int") for i in range(1, 20, 2)]
-        return F.char_length(digits).between(16, 19) & (reduce(Column.__add__, single + doubled) % 10 == 0)
+        return F.char_length(digits).between(16, 19) & _checksum_holds(digits)
     if kind == "phone":
         return F.char_length(digits).between(8, 15)
     return F.lit(True)
@@ -96,6 +99,17 @@ def _strict(text: Column, kind: str) -> Column:
     return F.filter(_spans(text, kind, STRICT), lambda x: _valid(kind, x["value"]))
 
 
+def _proposed(text: Column, kind: str) -> Column:
+    """Broad finds, without numbers that can be no card (by the checksum) or phone (by the length)."""
+    def possible(x: Column) -> Column:
+        digits = F.regexp_replace(x["value"], "[^0-9]", "")
+        if kind == "card":
+            return F.char_length(digits).between(12, 19) & _checksum_holds(digits)
+        return F.char_length(digits) <= 15 if kind == "phone" else F.lit(True)
+
+    return F.filter(_spans(text, kind, BROAD), possible)
+
+
 def find(docs: DataFrame) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, text_hash, base (strict finds), added (accepted proposals).
 
@@ -106,7 +120,7 @@ def find(docs: DataFrame) -> DataFrame:
         docs.select(F.col("doc_id"), text.alias("text"))
         .select("doc_id", F.xxhash64("text").alias("text_hash"),
                 F.concat(*[_strict(F.col("text"), kind) for kind in KINDS]).alias("base"),
-                F.concat(*[_spans(F.col("text"), kind, BROAD) for kind in KINDS]).alias("proposed"))
+                F.concat(*[_proposed(F.col("text"), kind) for kind in KINDS]).alias("proposed"))
     )
     short = "transform(base, x -> struct(x.kind as kind, x.start as start, x.end as end))"
     base = rows.select("doc_id", "text_hash", F.expr(short).alias("base"))
@@ -149,14 +163,20 @@ def _with_features(proposals: DataFrame) -> DataFrame:
     }).select("doc_id", "text_hash", "start", "end", "known", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
 
 
+def _examples(spark: SparkSession) -> DataFrame:
+    """The proposals in the example texts with their features; `known` are those that a mark of the same kind confirms."""
+    texts = spark.createDataFrame(example_rows(), "doc_id long, text string, marked string, first int, last int")
+    spans = F.explode(F.concat(*[_proposed(F.col("text"), kind) for kind in KINDS])).alias("span")
+    names = F.array(*map(F.lit, KINDS))
+    known = F.coalesce(F.get(names, F.col("span.kind")) == F.col("marked"), F.lit(False)) & F.expr("span.start < last and first < span.end")
+    rows = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "marked", "first", "last", spans)
+    return _with_features(rows.select("doc_id", "text_hash", "span.*", known.alias("known")))
+
+
 def _accepted(proposals: DataFrame) -> DataFrame | None:
-    """Unknown proposals with a score from the threshold up; None if there is nothing to learn from."""
-    label = F.col("known").cast("double").alias("label")
-    order = F.xxhash64("doc_id", "start", "end", "kind")
-    sample = stored(proposals.select(*FEATURES, label, order.alias("order")).orderBy("order", *FEATURES).limit(TRAINING_SPANS))
+    """Unknown proposals with a score from the threshold up; None if no score is sure enough."""
+    sample = stored(_examples(proposals.sparkSession).select(*FEATURES, F.col("known").cast("double").alias("label"), F.xxhash64("doc_id").alias("order")).coalesce(1))
     learning = sample.where("pmod(order, 3) > 0")
-    if learning.agg(F.count_distinct("label")).first()[0] < 2:
-        return None
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(vectors.transform(learning))
     threshold = _threshold(_scored(model, vectors.transform(sample.where("pmod(order, 3) = 0"))))

@@ -114,6 +114,14 @@ def test_personal_data_equals_plain_search(documents):
     assert found[1000].base == [] == found[1000].added
 
 
+def test_forms_that_strict_patterns_miss_are_redacted(documents):
+    # numbers and addresses are made up for the test, and none of the sentences is among the examples
+    texts = ["Please phone (555) 010-4477 tonight", "Our new tel is 0171 555019.", "You can call Bob: 555-010-2368", "my card 3782 822463 10005 expired",
+             "Invoice 20240117 has 1234567 lines", "Built 2024-01-17 10:45 from 1.2.3"]
+    got = {r.doc_id: r.text for r in pii.redact(documents([*enumerate(texts)])).collect()}
+    assert [got[i] for i in range(6)] == ["Please phone <phone> tonight", "Our new tel is <phone>.", "You can call Bob: <phone>", "my card <card> expired", *texts[4:]]
+
+
 def test_redaction(documents):
     # the address, number and card are made up for the test
     docs = documents([(1, "é mail ann@example.com, call +1 (555) 010-9999!"), (2, "card 4111 1111 1111 1111"), (3, None), (4, "clean 12")])
