@@ -6,51 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions.bags import param
-from sitelens.operators.hits import as_written, typed_entries
+from sitelens.functions.json_entries import document_entries
+from sitelens.operators.hits import typed_entries
 from sitelens.operators.sessions import SITE, event_order
 
 
-def _entries_rows(obj: Column, source: str, texts: Column, item_number: Column | None = None) -> Column:
-    """(source, item_number, name, slot, value) structs for an object's keys, JSON nulls included.
-
-    `texts` gives the object's values as written, by key.
-    """
-    m = F.try_variant_get(obj, "$", "map<string,variant>")
-
-    def row(e):
-        x, t = e["value"], F.schema_of_variant(e["value"])
-        slot = (
-            F.when(t == "STRING", "string").when(t == "BIGINT", "int")
-            .when(t.startswith("DECIMAL") | (t == "DOUBLE"), "float").when(t == "BOOLEAN", "bool")
-            .when(t.startswith("OBJECT") | t.startswith("ARRAY"), "json")
-        )
-        value = F.when(t == "STRING", F.try_variant_get(x, "$", "string")).when(t != "VOID", F.to_json(x))
-        return F.struct(
-            F.lit(source).alias("source"),
-            (item_number if item_number is not None else F.lit(None)).cast("bigint").alias("item_number"),
-            e["key"].alias("name"),
-            slot.alias("slot"),
-            as_written(slot, F.try_element_at(texts, e["key"]), value).alias("value"),
-        )
-
-    return F.coalesce(F.transform(F.map_entries(m), row), F.array())
-
-
 def json_params(log: DataFrame) -> DataFrame:
     """Top-level keys of the ecommerce order (except items), of each item, and of the dataLayer, typed."""
-    ec = F.try_parse_json("ecommerce")
-    dl = F.try_parse_json("datalayer")
-    items = F.try_variant_get(ec, "$.items", "array<variant>")
-    item_texts = F.from_json("ecommerce", "items array<map<string,string>>")["items"]
-    order_keys = F.filter(_entries_rows(ec, "ecommerce", F.from_json("ecommerce", "map<string,string>")), lambda r: r["name"] != "items")
-    item_keys = F.flatten(
-        F.coalesce(
-            F.transform(items, lambda it, i: _entries_rows(it, "item", F.get(item_texts, i), i + 1)),
-            F.array(),
-        )
-    )
-    rows = F.concat(order_keys, item_keys, _entries_rows(dl, "datalayer", F.from_json("datalayer", "map<string,string>")))
-    return log.select("event_id", F.inline(rows))
+    return log.select("event_id", F.inline(document_entries(F.col("ecommerce"), F.col("datalayer"))))
 
 
 def profile_snapshot(log: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitelens.functions.json_entries import bag_entries
+
 SITE = "Website"
 OFFLINE = "Streaming Protocol"
 SENDER_AGENT = "Backend Sender - Streaming Protocol"
@@ -283,24 +285,15 @@ def _value_text(x: Column) -> Column:
     return F.when(t == "STRING", F.try_variant_get(x, "$", "string")).when(t != "VOID", F.to_json(x))
 
 
-def as_written(slot: Column, text: Column | None, otherwise: Column) -> Column:
-    """A number's text from the JSON itself, where `text` has it, so that 66.0 does not become 66."""
-    return otherwise if text is None else F.when(slot.isin("int", "float"), F.coalesce(text, otherwise)).otherwise(otherwise)
-
-
-def typed_entries(obj: Column, texts: Column | None = None) -> Column:
-    """An object's keys as (name, slot, value text) structs; JSON null values are left out.
-
-    `texts` may give the object's values as written, by key.
-    """
+def typed_entries(obj: Column) -> Column:
+    """An object's keys as (name, slot, value text) structs; JSON null values are left out."""
     m = F.try_variant_get(obj, "$", "map<string,variant>")
     entries = F.transform(
         F.map_entries(m),
         lambda e: F.struct(
             e["key"].alias("name"),
             _slot(e["value"]).alias("slot"),
-            as_written(_slot(e["value"]), None if texts is None else F.try_element_at(texts, e["key"]), _value_text(e["value"]))
-            .alias("value"),
+            _value_text(e["value"]).alias("value"),
         ),
     )
     return F.filter(entries, lambda e: e["slot"].isNotNull())
@@ -308,10 +301,5 @@ def typed_entries(obj: Column, texts: Column | None = None) -> Column:
 
 def payload_load(hits: DataFrame) -> DataFrame:
     """Typed parameter entries of each bag object in the hit bodies, one row per key with a value."""
-    p = parse_hits(hits).where(F.col("is_object"))
-    texts = F.from_json("body", ", ".join(f"{b} map<string,string>" for b in BAG_OBJECTS))
-    bags = F.array(
-        *[F.struct(F.lit(b).alias("bag"), typed_entries(_v(f"$.{b}"), texts[b]).alias("entries")) for b in BAG_OBJECTS]
-    )
-    per_bag = p.select("hit_id", F.inline(bags))
-    return per_bag.select("hit_id", "bag", F.inline_outer("entries")).where(F.col("name").isNotNull())
+    objects = parse_hits(hits).where(F.col("is_object"))
+    return objects.select("hit_id", F.inline(bag_entries(BAG_OBJECTS)(F.col("body"))))

@@ -1,64 +1,44 @@
-"""Global percent rank without a single-partition window.
+"""Percent ranks over a whole table without a window over all of its rows.
 
-`percent_rank()` over an unpartitioned window sends every row to one task.
-Here the rank is built from counts instead: rows are counted per distinct key;
-keys are cut into ordered ranges at approximate quantiles (a short, bounded
-list of cut points is all that reaches the driver); within a range a window
-accumulates the counts of smaller keys, and per-range totals (one row per
-range) give each range's offset.  The result equals `percent_rank` exactly,
-ties included: p = rows with a strictly smaller key / (n - 1).
+`percent_rank()` without partitions sends every row to one task.  Here rows are counted per
+distinct value; values are dealt into ranges between approximate quantiles; a window within
+each range adds up the smaller values, and one row per range tells how many rows lie in the
+ranges before.  The ranks equal those of `percent_rank` exactly, ties included: rows with a
+strictly smaller value / (rows - 1), and 1 for a single row.
+
+All measures of a row are ranked in one pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+_CUTS = ", ".join(f"{i / 100}D" for i in range(1, 100))
+
+#: Common table expressions from `keyed` (row, keys ARRAY<DOUBLE>) to `ranked` (row, ranks MAP<INT, DOUBLE>), by place in `keys`.
+PERCENT_RANKS_SQL = f"""
+  stacked AS (SELECT row, measure, key FROM keyed LATERAL VIEW posexplode(keys) AS measure, key),
+  counted AS (SELECT measure, key, count(*) AS rows FROM stacked GROUP BY measure, key),
+  cut AS (SELECT measure, approx_percentile(key, array({_CUTS}), 1000) AS cuts, sum(rows) AS total FROM counted GROUP BY measure),
+  ranged AS (SELECT measure, key, rows, total, size(filter(cuts, c -> c < key)) AS part FROM counted JOIN cut USING (measure)),
+  parts AS (SELECT measure, part, sum(sum(rows)) OVER (PARTITION BY measure ORDER BY part) - sum(rows) AS earlier
+            FROM ranged GROUP BY measure, part),
+  ranks AS (SELECT measure, key,
+                   CASE WHEN total > 1
+                        THEN (earlier + sum(rows) OVER (PARTITION BY measure, part ORDER BY key) - rows) / (total - 1)
+                        ELSE 1D END AS rank
+            FROM ranged JOIN parts USING (measure, part)),
+  ranked AS (SELECT row, map_from_entries(collect_list(struct(measure, rank))) AS ranks
+             FROM stacked JOIN ranks USING (measure, key) GROUP BY row)
+"""
 
 
-def percent_rank_table(df: DataFrame, key: str, out: str, descending: bool = False,
-                       lone: float = 1.0) -> DataFrame:
-    """One row per distinct value of numeric column `key` with its percent rank `out` over all rows of `df`.
+def percent_ranks(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
+    """Add to the distinct rows of `rows` one column per measure: the percent rank of a numeric SQL expression.
 
-    With `descending`, larger keys rank first.  A DataFrame with a single row
-    gets `lone` (the reports use 1.0 where Spark's own function gives 0.0).
+    Small values rank first; negate a measure to turn that round.  Measures must not be null.
     """
-    k = -F.col(key) if descending else F.col(key)
-    counts = df.groupBy(F.col(key)).agg(F.count(F.lit(1)).alias("__rows")).select(
-        "*", k.alias("__rank_key")
-    )
-    ranges = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    cuts = counts.approxQuantile("__rank_key", [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))
-    cuts = sorted(set(cuts))
-    if cuts:
-        cut_arr = F.array(*[F.lit(float(c)) for c in cuts])
-        rng = F.size(F.filter(cut_arr, lambda c: c < F.col("__rank_key").cast("double")))
-    else:
-        rng = F.lit(0)
-    counts = counts.select("*", rng.alias("__range"))
-    before_in_range = F.coalesce(
-        F.sum("__rows").over(
-            Window.partitionBy("__range").orderBy("__rank_key").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
-    )
-    counts = counts.select("*", before_in_range.alias("__before"))
-    # One row per range: a bounded table, so the global window and the broadcast below stay small.
-    totals = counts.groupBy("__range").agg(F.sum("__rows").alias("__range_rows"))
-    everything = Window.partitionBy().orderBy("__range")
-    offsets = totals.select(
-        "__range",
-        F.coalesce(F.sum("__range_rows").over(everything.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("__offset"),
-        F.sum("__range_rows").over(Window.partitionBy()).alias("__n"),
-    )
-    return counts.join(F.broadcast(offsets), "__range").select(
-        key,
-        F.when(F.col("__n") > 1, (F.col("__offset") + F.col("__before")) / (F.col("__n") - 1))
-        .otherwise(F.lit(lone))
-        .alias(out),
-    )
-
-
-def percent_rank(df: DataFrame, key: str, out: str, descending: bool = False, lone: float = 1.0) -> DataFrame:
-    """Add `out`, the percent rank of numeric column `key` over the whole DataFrame."""
-    return df.join(percent_rank_table(df, key, out, descending, lone), key, "left")
+    keys = ", ".join(f"CAST({expression} AS DOUBLE)" for expression in measures.values())
+    out = ", ".join(f"ranks[{i}] AS {name}" for i, name in enumerate(measures))
+    query = f"WITH keyed AS (SELECT struct(*) AS row, array({keys}) AS keys FROM {{rows}}), {PERCENT_RANKS_SQL} SELECT row.*, {out} FROM ranked"
+    return rows.sparkSession.sql(query, rows=rows)

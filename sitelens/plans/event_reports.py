@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from sitelens.functions.bags import param
 from sitelens.functions.days import as_of_millis, elapsed_days
 from sitelens.functions.ecommerce import parse_order
+from sitelens.functions.json_entries import document_entries
 from sitelens.functions.traffic import campaign_parts, channel_grouping, cleaned_source
-from sitelens.operators.documents import json_params
-from sitelens.operators.hits import allow_duplicate_keys
 from sitelens.operators.params import STANDARD_PARAMS, lift_all
 from sitelens.operators.scan import scoped_scan
 from sitelens.operators.sessions import OFFLINE, SITE, event_order, trunc_div
@@ -52,7 +51,7 @@ def events(log: DataFrame, start: str = START, end: str = END, date_scope: str =
     unload = F.max(F.when(site, F.col("event_timestamp"))).over(page)
     first_event = F.min("event_timestamp").over(page)
     delay = F.col("processing_event_timestamp") - F.col("event_timestamp")
-    skip = {"user_id", "session_end_timestamp", *SESSION_END_STRINGS}
+    skip = {"user_id", "user_last_session_timestamp", "session_end_timestamp", *SESSION_END_STRINGS}
     lifted = [c for c, *_ in STANDARD_PARAMS if c not in skip]
     return ev.select(
         "client_id",
@@ -83,7 +82,7 @@ def events(log: DataFrame, start: str = START, end: str = END, date_scope: str =
         *campaign_parts("user_campaign", "user_"),
         *campaign_parts("session_campaign", "session_"),
         *campaign_parts("campaign", ""),
-        F.col("__last_session_ts").alias("user_last_session_timestamp_latest"),
+        F.col("__last_session_ts").alias("user_last_session_timestamp"),
         elapsed_days(F.col("__last_session_ts"), F.col("user_first_session_timestamp")).alias(
             "days_from_first_to_last_visit"),
         elapsed_days(now, F.col("user_first_session_timestamp")).alias("days_from_first_visit"),
@@ -115,9 +114,6 @@ def events_debug(log: DataFrame, start: str = START, end: str = END) -> DataFram
     session_latest = ev.groupBy("session_id").agg(
         F.max_by("session_data", event_order()).alias("latest_session_data")
     )
-    shredded = json_params(ev.select("event_id", "ecommerce", "datalayer")).groupBy("event_id").agg(
-        F.collect_list(F.struct("source", "item_number", "name", "slot", "value")).alias("json_entries")
-    )
     load = param("page_data", "page_load_timestamp", "int")
     j = ev.join(client_latest, "client_id", "left").join(session_latest, "session_id", "left")
     seq = j.select(
@@ -127,11 +123,9 @@ def events_debug(log: DataFrame, start: str = START, end: str = END) -> DataFram
         F.rank().over(Window.partitionBy("session_id").orderBy("event_timestamp")).cast("bigint")
         .alias("event_number"),
         parse_order("ecommerce").alias("order"),
+        document_entries(F.col("ecommerce"), F.col("datalayer")).alias("json_entries"),
     )
-    # One event can repeat its id (stored twice); entries are joined on the id and sorted for a stable view.
-    out = seq.join(shredded.select("event_id", F.array_distinct("json_entries").alias("json_entries")),
-                   "event_id", "left")
-    return out.select(
+    return seq.select(
         "user_date", "session_date", "page_date", "event_date",
         "client_id", "session_id", "page_id", "event_id",
         F.col("latest_user_data").alias("user_data"),
@@ -157,5 +151,4 @@ def run_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_events_debug(spark: SparkSession, data_dir: str) -> DataFrame:
-    allow_duplicate_keys(spark)
     return events_debug(read_table(spark, data_dir, "events_raw"))
