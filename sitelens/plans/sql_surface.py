@@ -1,28 +1,28 @@
-"""The reports in SQL: temporary views for analysts, plus the two scalar rules as SQL functions.
+"""The reports in SQL: table functions with parameters, and the two scalar rules as functions.
 
-Each report is registered as a view over the DataFrame that computes it, so a
-SQL query on a view is planned together with the report (filters and column
-pruning reach the Parquet scan).  The channel rule and campaign splitter are
-SQL functions whose bodies are generated from the same rule lists the
-DataFrame code uses.
+`SELECT * FROM sessions(DATE'2024-01-01', DATE'2024-01-31')` gives the same rows as the
+DataFrame report of that name.  `report_functions.sql` holds the functions; they read views
+of the log with its parameters lifted by the DataFrame code.  Spark puts a function's query
+into the query that calls it, so date ranges and column selection reach the stored files.
 """
 
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sitelens.functions.ecommerce import items_revenue, order_value
+from sitelens.functions.json_entries import document_entries
 from sitelens.functions.traffic import CAMPAIGN_PARTS, DEBUGGER_SOURCE, DEFAULT_RULES, keyword_pattern
-from sitelens.plans import (
-    attribution_reports,
-    campaign_reports,
-    commerce_reports,
-    event_reports,
-    page_reports,
-    session_reports,
-    user_reports,
-)
+from sitelens.operators import params
+from sitelens.operators.commerce import ecommerce_items
+from sitelens.operators.params import STANDARD_PARAMS
+from sitelens.operators.ranking import PERCENT_RANKS_SQL
+from sitelens.operators.sessions import event_order
+from sitelens.plans import event_reports
 from sitelens.sources.tables import read_table
 
 
@@ -60,56 +60,53 @@ def campaign_part_function_sql(name: str = "get_campaign_part") -> str:
     )
 
 
-def register(spark: SparkSession, log: DataFrame, spend: DataFrame, plan: DataFrame,
-             start: str = "2024-01-01", end: str = "2024-03-31") -> list[str]:
-    """Register the tables, every report over [start, end] and the two functions; returns the view names."""
-    views = {
-        "events_raw": log,
-        "ad_spend": spend,
-        "media_budget": plan,
-        "report_events": event_reports.events(log, start, end),
-        "report_events_debug": event_reports.events_debug(log, start, end),
-        "report_sessions": session_reports.sessions(log, start, end),
-        "report_pages": page_reports.pages(log, start, end),
-        "report_users": user_reports.users(log, start, end),
-        "report_ec_transactions": commerce_reports.ec_transactions(log, start, end),
-        "report_ec_products": commerce_reports.ec_products(log, start, end),
-        "report_ec_funnel": session_reports.ec_funnel(log, start, end),
-        "report_ec_funnel_pivot": session_reports.ec_funnel_pivot(log, start, end),
-        "report_consents": session_reports.consents(log, start, end),
-        "report_attribution_single_touch": attribution_reports.attribution_single_touch(log, start, end),
-        "report_attribution_multi_touch": attribution_reports.attribution_multi_touch(log, start, end),
-        "report_attribution_comparison": attribution_reports.attribution_comparison(log, start, end),
-        "report_campaigns": campaign_reports.campaigns(log, spend, start, end),
-        "report_media_plan": campaign_reports.media_plan(plan, spend, start, end),
+def _report_columns() -> dict[str, str]:
+    """Texts for the marks in `report_functions.sql` that stand for long lists of columns."""
+    ends = ("session_end_timestamp", *event_reports.SESSION_END_STRINGS)
+    skipped = {"user_id", "user_last_session_timestamp", *ends}
+    latest = "max_by({0}, CASE WHEN event_origin <> 'Streaming Protocol' AND {0} IS NOT NULL THEN event_order END) AS {0},"
+    parts = [(f"{level}campaign", part, level + part) for level in ("user_", "session_", "") for part in CAMPAIGN_PARTS]
+    return {
+        "percent_ranks": PERCENT_RANKS_SQL,
+        "lifted": " ".join(f"{name}," for name, *_ in STANDARD_PARAMS if name not in skipped),
+        "session_end": " ".join(latest.format(name) for name in ends),
+        "session_end_columns": " ".join(f"v.{name}," for name in ends),
+        "campaign_parts": " ".join(f"get_campaign_part({campaign}, '{part}') AS {name}," for campaign, part, name in parts),
     }
+
+
+def register(spark: SparkSession, log: DataFrame, spend: DataFrame, plan: DataFrame) -> list[str]:
+    """Register the tables and all functions in the session; returns the names of the functions."""
+    order = F.col("order")
+    rows = params.lift_all(log).select(
+        "*", event_order().alias("event_order"), order_value(order).alias("order_value"), items_revenue(order).alias("items_total"),
+        document_entries(F.col("ecommerce"), F.col("datalayer")).alias("json_entries"),
+    )
+    views = {"events_raw": log, "ad_spend": spend, "media_budget": plan, "log_rows": rows, "item_rows": ecommerce_items(log)}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    spark.sql(channel_function_sql())
-    spark.sql(campaign_part_function_sql())
-    return list(views)
+    text = Path(__file__).with_name("report_functions.sql").read_text()
+    for mark, columns in _report_columns().items():
+        text = text.replace(f"{{{mark}}}", columns)
+    statements = [channel_function_sql(), campaign_part_function_sql(), *re.split(r";\n", text)]
+    for statement in filter(str.strip, statements):
+        spark.sql(statement)
+    return [name for statement in statements for name in re.findall(r"TEMPORARY FUNCTION (\w+)", statement)]
 
 
+#: Sessions and revenue of January per channel, from the report functions.
 ANALYST_QUERY = """
-SELECT s.session_date,
-       get_custom_channel_grouping(e.session_source, e.session_campaign) AS channel,
-       get_campaign_part(e.session_campaign, 'campaign_country') AS campaign_country,
-       count(DISTINCT s.session_id) AS sessions,
-       sum(s.purchase_revenue) AS purchase_revenue
-FROM report_sessions s
-JOIN (SELECT session_id, min_by(struct(session_source, session_campaign), struct(event_timestamp, event_id)) AS f
-      FROM (SELECT session_id, event_timestamp, event_id,
-                   get(filter(session_data, x -> x.name = 'session_source'), 0).value.string AS session_source,
-                   get(filter(session_data, x -> x.name = 'session_campaign'), 0).value.string AS session_campaign
-            FROM events_raw)
-      GROUP BY session_id) t ON t.session_id = s.session_id
-LATERAL VIEW inline(array(t.f)) e
+SELECT get_custom_channel_grouping(t.source, t.campaign) AS channel, count(*) AS sessions, sum(s.engaged_session) AS engaged_sessions,
+       sum(s.purchase_revenue) AS purchase_revenue, count(u.client_id) AS sessions_of_buyers
+FROM sessions(DATE'2024-01-01', DATE'2024-01-31') s
+JOIN (SELECT session_id, first(session_source) AS source, first(session_campaign) AS campaign
+      FROM events(DATE'2024-01-01', DATE'2024-01-31') WHERE event_number = 1 GROUP BY session_id) t USING (session_id)
+LEFT JOIN (SELECT DISTINCT client_id FROM users_rfm(DATE'2024-01-01', DATE'2024-01-31')) u ON s.client_id = u.client_id
 GROUP BY ALL
 """
 
 
 def run_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the SQL surface and answer an analyst question through it (sessions and revenue per channel)."""
-    register(spark, read_table(spark, data_dir, "events_raw"), read_table(spark, data_dir, "ad_spend"),
-             read_table(spark, data_dir, "media_budget"))
-    return spark.sql(re.sub(r"\s+", " ", ANALYST_QUERY).strip())
+    """Register the functions and answer an analyst's question with them."""
+    register(spark, *(read_table(spark, data_dir, name) for name in ("events_raw", "ad_spend", "media_budget")))
+    return spark.sql(ANALYST_QUERY)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import bag, event_rows
-from sitelens.operators.ranking import percent_rank_table
+from sitelens.operators.ranking import percent_ranks
 from sitelens.operators.sessionize import sessionize
 from sitelens.plans import attribution_reports, session_reports
 
@@ -56,18 +56,17 @@ def test_sessionize_matches_sequential_model(spark):
     assert got == sequential_sessions(hits)
 
 
-def test_percent_rank_equals_spark(spark):
+def test_percent_ranks_equal_spark(spark):
     rng = random.Random(3)
     rows = [(i, rng.randint(0, 30), rng.choice([1.5, 2.0, rng.random()])) for i in range(500)]
     df = spark.createDataFrame(rows, "id long, k long, m double")
-    for col, desc in (("k", True), ("m", False)):
-        mine = df.join(percent_rank_table(df, col, "p", descending=desc), col)
-        order = F.col(col).desc() if desc else F.col(col).asc()
-        ref = df.select("id", F.percent_rank().over(Window.orderBy(order)).alias("q"))
-        diff = mine.join(ref, "id").where(F.abs(F.col("p") - F.col("q")) > 1e-12).count()
-        assert diff == 0
+    mine = percent_ranks(df, {"p": "-k", "q": "m"})
+    ref = df.select(
+        "id", F.percent_rank().over(Window.orderBy(F.col("k").desc())).alias("a"), F.percent_rank().over(Window.orderBy("m")).alias("b")
+    )
+    assert mine.join(ref, "id").where("abs(p - a) < 1e-12 and abs(q - b) < 1e-12").count() == 500
     lone = spark.createDataFrame([(1, 5)], "id long, k long")
-    assert percent_rank_table(lone, "k", "p").collect()[0]["p"] == 1.0
+    assert percent_ranks(lone, {"p": "k"}).collect()[0]["p"] == 1.0
 
 
 def _session_rows(session, client, start, names, origin="Website", gap=1000, end_delta=None, **extra):
