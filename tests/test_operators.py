@@ -51,9 +51,13 @@ def test_sessionize_matches_sequential_model(spark):
             ts += rng.choice([0, 1, 5 * MIN, 29 * MIN, 30 * MIN, 30 * MIN + 1, 45 * MIN, 20 * 60 * MIN])
             hits.append((hit_id, client, ts, rng.random() < 0.35))
             hit_id += 1
+    # A client that is never idle for long: one session over several days.
+    hits += [(hit_id + i, "always", i * 20 * MIN, i > 80 and i % 50 == 0) for i in range(400)]
     df = spark.createDataFrame(hits, "hit_id long, client_id string, ts long, is_page_view boolean")
-    got = {r.hit_id: (r.session_number, r.page_number, r.orphan) for r in sessionize(df).collect()}
+    rows = sessionize(df).collect()
+    got = {r.hit_id: (r.session_number, r.page_number, r.orphan) for r in rows}
     assert got == sequential_sessions(hits)
+    assert {r.session_key for r in rows if r.client_id == "always" and not r.orphan} == {(100 * 20 * MIN, hit_id + 100)}
 
 
 def test_percent_ranks_equal_spark(spark):
