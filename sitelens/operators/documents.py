@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.functions.bags import param
+from sitelens.functions.bags import SLOTS, param
 from sitelens.functions.json_entries import document_entries
 from sitelens.operators.hits import typed_entries
 from sitelens.operators.sessions import SITE, event_order
@@ -98,34 +100,34 @@ def merge_layers(layers: list[tuple[str, Column]], protected=PROTECTED) -> Colum
     return F.filter(stacked, lambda e, i: F.array_position(names, e["name"]) == i + 1)
 
 
-def merge_params(hits: DataFrame) -> DataFrame:
+def stored_entries(bag: Column) -> Column:
+    """A stored bag's parameters as (name, slot, value) entries, without those that have no value."""
+    def typed(e: Column) -> Column:
+        value = e["value"]
+        slot = reduce(lambda found, s: found.when(value[s].isNotNull(), s), SLOTS[1:], F.when(value[SLOTS[0]].isNotNull(), SLOTS[0]))
+        return F.struct(e["name"].alias("name"), slot.alias("slot"), F.coalesce(*[value[s].cast("string") for s in SLOTS]).alias("value"))
+
+    return F.filter(F.transform(bag, typed), lambda e: e["slot"].isNotNull())
+
+
+def merge_params(hits: DataFrame, states: DataFrame) -> DataFrame:
     """Resolve layered parameters of each hit, one row per (scope, name) with the winning layer.
 
-    Events: server-set values (the geo fields the collector adds) over the tag's
-    event_data over the dataLayer.  Users and sessions: server state over the
-    shared user_data and session_data the tracker sends.
+    Events: values set by the server (the geo fields) over the tag's event_data, over
+    page_data, which all events of a page share, over the dataLayer.  Users and sessions:
+    the server's state in `states` (hit_id, user_data, session_data) over the user_data and
+    session_data that the tracker shares.  Refused hits have no state.
     """
-    v = F.col("v")
-    server_event = F.array(
-        *[
-            F.struct(F.lit(n).alias("name"), F.lit("string").alias("slot"), F.col(n).alias("value"))
-            for n in ("country", "city")
-        ]
-    )
-    server_event = F.filter(server_event, lambda e: e["value"].isNotNull())
-    event_scope = merge_layers(
-        [
-            ("server", server_event),
-            ("tag", typed_entries(F.try_variant_get(v, "$.event_data", "variant"))),
-            ("datalayer", typed_entries(F.try_variant_get(v, "$.dataLayer", "variant"))),
-        ]
-    )
-    user_scope = merge_layers([("shared", typed_entries(F.try_variant_get(v, "$.user_data", "variant")))])
-    session_scope = merge_layers([("shared", typed_entries(F.try_variant_get(v, "$.session_data", "variant")))])
-    scopes = F.array(
-        F.struct(F.lit("event").alias("scope"), event_scope.alias("entries")),
-        F.struct(F.lit("user").alias("scope"), user_scope.alias("entries")),
-        F.struct(F.lit("session").alias("scope"), session_scope.alias("entries")),
-    )
-    per_scope = hits.select("hit_id", F.inline(scopes))
-    return per_scope.select("hit_id", "scope", F.inline("entries"))
+    def sent(name: str) -> Column:
+        return typed_entries(F.try_variant_get(F.col("v"), f"$.{name}", "variant"))
+
+    geo = F.array(*[F.struct(F.lit(n).alias("name"), F.lit("string").alias("slot"), F.col(n).alias("value")) for n in ("country", "city")])
+    layers = {
+        "event": [("server", F.filter(geo, lambda e: e["value"].isNotNull())), ("tag", sent("event_data")),
+                  ("shared", sent("page_data")), ("datalayer", sent("dataLayer"))],
+        "user": [("server", stored_entries(F.col("state.user_data"))), ("shared", sent("user_data"))],
+        "session": [("server", stored_entries(F.col("state.session_data"))), ("shared", sent("session_data"))],
+    }
+    scopes = F.array(*[F.struct(F.lit(scope).alias("scope"), merge_layers(found).alias("entries")) for scope, found in layers.items()])
+    known = states.select("hit_id", F.struct("user_data", "session_data").alias("state"))
+    return hits.join(known, "hit_id", "left").select("hit_id", F.inline(scopes)).select("hit_id", "scope", F.inline("entries"))

@@ -301,5 +301,4 @@ def typed_entries(obj: Column) -> Column:
 
 def payload_load(hits: DataFrame) -> DataFrame:
     """Typed parameter entries of each bag object in the hit bodies, one row per key with a value."""
-    objects = parse_hits(hits).where(F.col("is_object"))
-    return objects.select("hit_id", F.inline(bag_entries(BAG_OBJECTS)(F.col("body"))))
+    return hits.select("hit_id", F.inline(bag_entries(BAG_OBJECTS)(F.col("body"))))

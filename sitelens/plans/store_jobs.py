@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitelens.operators.documents import json_params, merge_params, profile_snapshot
 from sitelens.operators.hits import allow_duplicate_keys, geo_columns, parse_hits, validate_hits
+from sitelens.plans.collector import run_stamp_state
 from sitelens.sources.event_log import EventStore, event_log_write
 from sitelens.sources.payloads import payload_export
 from sitelens.sources.tables import new_run_dir, read_table
@@ -17,14 +18,14 @@ def run_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_json_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    allow_duplicate_keys(spark)
     return json_params(read_table(spark, data_dir, "events_raw"))
 
 
 def run_merge_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    allow_duplicate_keys(spark)
+    """The parameters of every landed hit, with the user and session state that collecting it gives."""
+    states = run_stamp_state(spark, data_dir)
     hits = parse_hits(read_table(spark, data_dir, "hits"))
-    return merge_params(hits.select("*", *geo_columns()).where(F.col("is_object")))
+    return merge_params(hits.select("*", *geo_columns()).where(F.col("is_object")), states)
 
 
 def run_event_log_write(spark: SparkSession, data_dir: str) -> DataFrame:

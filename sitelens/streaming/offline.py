@@ -15,7 +15,7 @@ from sitelens.operators.hits import OFFLINE, SENDER_AGENT, VALIDATION_ORDER, all
 from sitelens.operators.offline import OFFLINE_COLUMNS, attach_offline
 from sitelens.plans.collector import collected, log_of_named_pages, refuse_unknown_pages, write_collected
 from sitelens.sources.tables import new_run_dir, read_table
-from sitelens.streaming.sources import file_stream, run_to_end, stage_as_files
+from sitelens.streaming.sources import run_to_end, table_stream
 
 
 def append_backend_events(batch: DataFrame, batch_id: int, log: DataFrame, store: str, sender_agent: str = SENDER_AGENT) -> None:
@@ -42,7 +42,5 @@ def attach_stream(hits: DataFrame, log: DataFrame, store: str, checkpoint: str)
 def run_offline_events_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed hits and return the events that were attached to a page."""
     out = new_run_dir(spark, "offline_events_attach")
-    landed = stage_as_files(spark, data_dir, "hits", "hit_id", out)
-    stream = file_stream(spark, landed, read_table(spark, data_dir, "hits").schema)
-    run_to_end(attach_stream(stream, read_table(spark, data_dir, "events_raw"), out, f"{out}/checkpoint"))
+    run_to_end(attach_stream(table_stream(spark, data_dir, "hits"), read_table(spark, data_dir, "events_raw"), out, f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/attached").select(*OFFLINE_COLUMNS)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.sources.payloads import payload_export
-from sitelens.sources.tables import new_run_dir, read_table
-from sitelens.streaming.sources import file_stream, run_to_end, stage_as_files
+from sitelens.sources.tables import new_run_dir
+from sitelens.streaming.sources import run_to_end, table_stream
 
 
 def daily_volume_state(batch: DataFrame) -> DataFrame:
@@ -50,9 +50,7 @@ def live_daily_volume(stream: DataFrame, state_dir: str, checkpoint: str):
 
 def run_live_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "live_daily_volume")
-    schema = read_table(spark, data_dir, "events_raw").schema
-    landed = stage_as_files(spark, data_dir, "events_raw", "event_timestamp", out)
-    run_to_end(live_daily_volume(file_stream(spark, landed, schema), f"{out}/state", f"{out}/checkpoint"))
+    run_to_end(live_daily_volume(table_stream(spark, data_dir, "events_raw"), f"{out}/state", f"{out}/checkpoint"))
     return daily_volume(spark.read.parquet(f"{out}/state"))
 
 
@@ -91,8 +89,6 @@ FORWARD_HEADERS = {"Content-Type": "application/json", "X-Forwarded-By": "sitele
 
 def run_forward_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "forward_events")
-    schema = read_table(spark, data_dir, "events_raw").schema
-    landed = stage_as_files(spark, data_dir, "events_raw", "event_timestamp", out)
     sender = FolderSender(f"{out}/delivered", FORWARD_HEADERS)
-    run_to_end(forward_events(file_stream(spark, landed, schema), sender, f"{out}/checkpoint"))
+    run_to_end(forward_events(table_stream(spark, data_dir, "events_raw"), sender, f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/delivered").select("event_id", "body")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sitelens.operators.sessionize import TIMEOUT_MS, sessionize
 from sitelens.plans.collector import collect_hits
 from sitelens.sources.tables import new_run_dir, read_table
-from sitelens.streaming.collect import LAPSE_DAYS, MS_PER_DAY, Hit, Visit, collect_hits_stream, follow
+from sitelens.streaming.collect import LAPSE_DAYS, MS_PER_DAY, Hit, Visit, collect_hits_stream, follow, sessionize_stream
 from sitelens.streaming.offline import append_backend_events
 from sitelens.streaming.sources import file_stream, run_to_end
 
@@ -67,6 +67,21 @@ def test_a_stream_stopped_and_restarted_stores_what_the_batch_stores(spark, data
     assert rows(spark.read.parquet(f"{out}/events_raw").unionByName(refused.drop("reason"))) == rows(batch.events)
 
 
+def test_hits_that_arrive_long_before_the_newest_are_decided(spark, data_root):
+    hits = read_table(spark, f"{data_root}/sf0.001", "hits").limit(30)
+    out = new_run_dir(spark, "test")
+    for years_back, first_id in ((0, 0), (2, 1_000_000), (0, 2_000_000)):
+        part = hits.withColumns({"hit_id": F.col("hit_id") + first_id, "received_at": F.col("received_at") - years_back * 365 * MS_PER_DAY})
+        part.coalesce(1).write.mode("append").parquet(f"{out}/landing")
+        numbered = sessionize_stream(file_stream(spark, f"{out}/landing", hits.schema))
+        run_to_end(
+            numbered.writeStream.format("parquet").option("path", f"{out}/visits").option("checkpointLocation", f"{out}/checkpoint")
+            .trigger(availableNow=True).start()
+        )
+    rounds = [r["count"] for r in spark.read.parquet(f"{out}/visits").groupBy(F.floor(F.col("hit_id") / 1_000_000)).count().collect()]
+    assert len(rounds) == 3 and len(set(rounds)) == 1
+
+
 def test_backend_events_reach_the_log_and_unknown_pages_the_reject_table(spark, data_root):
     hits, log = (read_table(spark, f"{data_root}/sf0.01", name) for name in ("hits", "events_raw"))
     backend = hits.where("user_agent = 'Backend Sender - Streaming Protocol'")

@@ -17,7 +17,7 @@ from sitelens.plans.user_reports import _exact_difference
 from sitelens.sources.event_log import SORT_WITHIN_FILES, EventStore
 from sitelens.sources.tables import new_run_dir, read_table
 from sitelens.streaming.sources import stage_as_files
-from tests.conftest import event_rows
+from tests.conftest import bag, event_rows
 
 HIT = "hit_id long, method string, user_agent string, api_key_valid boolean, country string, city string, body string"
 
@@ -77,11 +77,35 @@ def test_numbers_stay_as_written(spark):
     assert {r.name: r.value for r in payload_load(hits).collect()} == {"a": "3.0", "b": "3.0"}
 
 
-def test_standard_parameters_come_from_the_tag_and_never_from_the_data_layer(spark):
-    body = '{"event_data": {"source": "mail", "own": "1"}, "dataLayer": {"source": "x", "campaign": "y", "own": "2", "more": "3"}}'
-    hits = parse_hits(spark.createDataFrame([(1, "POST", "a", None, "FR", None, body)], HIT))
-    merged = {r.name: (r.value, r.layer) for r in merge_params(hits).where("scope = 'event'").collect()}
-    assert merged == {"country": ("FR", "server"), "source": ("mail", "tag"), "own": ("1", "tag"), "more": ("3", "datalayer")}
+def test_numbers_keep_their_text_and_the_last_of_repeated_keys_counts(spark):
+    body = r"""{"event_data": {"p": 12.50, "q": 1e3, "big": 12345678901234567890, "r": 1, "n": null, "r": 2.50, "f": true,
+               "o": {"x": 1.0, "y": [2.10, "é\ud800", null]}}, "page_data": 5}"""
+    hits = spark.createDataFrame([(1, "POST", "a", None, None, None, body), (2, "POST", "a", None, None, None, '{"event_data": {"a": NaN}}')], HIT)
+    assert {r.name: (r.slot, r.value) for r in payload_load(hits).collect()} == {
+        "p": ("float", "12.50"), "q": ("float", "1e3"), "big": ("int", "12345678901234567890"), "r": ("float", "2.50"), "f": ("bool", "true"),
+        "o": ("json", '{"x":1.0,"y":[2.10,"é\ufffd",null]}'),
+    }
+    log = event_rows(spark, [
+        {"event_id": "a", "ecommerce": '{"value": 12345678901234567890, "items": [7, {"q": -1}], "t": null}', "datalayer": '{"cut'},
+        {"event_id": "a", "ecommerce": "[1]"}, {"event_id": "b"},
+    ])
+    assert sorted(map(tuple, json_params(log).collect()), key=str) == [
+        ("a", "ecommerce", None, "t", None, None), ("a", "ecommerce", None, "value", "float", "12345678901234567890"), ("a", "item", 2, "q", "int", "-1"),
+    ]
+
+
+def test_layers_of_parameters_in_order(spark):
+    body = """{"event_data": {"source": "mail", "own": "1"}, "page_data": {"own": "4", "page_title": "T", "deep": 5}, "user_data": {"plan": "a", "tier": "x"},
+              "session_data": {"ab": "b"}, "dataLayer": {"source": "x", "campaign": "y", "own": "2", "deep": 6, "more": "3"}}"""
+    hits = parse_hits(spark.createDataFrame([(1, "POST", "a", None, "FR", None, body), (2, "POST", "a", None, None, None, '{"session_data": {"ab": "b"}}')], HIT))
+    states = event_rows(spark, [{"user_data": bag(plan="b", user_source="mail"), "session_data": bag(session_number=3, ab=None)}])
+    merged = {(r.hit_id, r.scope, r.name): (r.value, r.layer) for r in merge_params(hits, states.withColumn("hit_id", F.lit(1))).collect()}
+    assert merged == {
+        (1, "event", "country"): ("FR", "server"), (1, "event", "source"): ("mail", "tag"), (1, "event", "own"): ("1", "tag"),
+        (1, "event", "page_title"): ("T", "shared"), (1, "event", "deep"): ("5", "shared"), (1, "event", "more"): ("3", "datalayer"),
+        (1, "user", "plan"): ("b", "server"), (1, "user", "user_source"): ("mail", "server"), (1, "user", "tier"): ("x", "shared"),
+        (1, "session", "session_number"): ("3", "server"), (1, "session", "ab"): ("b", "shared"), (2, "session", "ab"): ("b", "shared"),
+    }
 
 
 def test_a_backend_hit_without_user_agent_is_refused(spark):
