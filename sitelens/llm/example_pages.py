@@ -41,4 +41,21 @@ EXAMPLES = (
     <p>Three hives have stood on the roof of the library since April, and the bees have found the lime trees.</p><p>Nobody was stung.</p></article></div>
     <div class="sidebar"><p>Open on all days except Monday, from nine in the morning until six.</p></div>
     <div class="site-footer"><p>The library and its roof belong to the town and are cleaned once a week.</p></div></div></body>""",
+    """<body><div><a href="/">Home</a> <a href="/news">News</a> <a href="/shop">Shop</a></div>
+    <div class="marked-main"><h1>The ferry is back</h1><div>After eight weeks in the yard the small ferry crosses the river again from six in the morning.</div>
+    <div>The new engine is quieter, and the deck has room for four more bicycles than it had before the repair.</div>
+    <div>Tickets cost the same as last year and can be bought on board or at the kiosk by the landing stage.</div></div>
+    <div>&copy; 2023 River Line Ltd. All rights reserved.</div></body>""",
+    """<body><table><tr><td><a href="/a">Index</a></td><td><a href="/b">Archive</a></td></tr></table>
+    <div class="marked-main"><h2>How to store apples</h2><p>Keep them cool and dark, and never let two of them touch each other for the whole winter.</p>
+    <p>Look through them every week and take out all that have gone soft before they spoil the ones around them.</p></div>
+    <div><a href="/next">Next: how to store pears and quinces</a></div><div>Copyright by the orchard</div><div><a href="/imprint">Imprint</a></div></body>""",
+    """<body><p><a href="/x">All letters</a></p><div class="marked-main"><p>Dear readers, this is the last letter of the year, and it is longer than the others because so much has happened.</p>
+    <p>The archive is open again, the roof no longer leaks, and we have found the missing maps in a box of old curtains.</p>
+    <p>We thank everyone who helped to carry the books down four floors and, some weeks later, up again.</p></div>
+    <div>All rights reserved.</div></body>""",
+    """<body><nav><a href="/">Home</a></nav><article class="marked-main"><h1>A short note</h1><p>The pool stays shut on Friday because the water is being changed.</p><p>Sorry.</p></article></body>""",
+    """<body><article class="marked-main"><h1>Lost umbrella</h1><p>Somebody left a green umbrella in the reading room last Tuesday.</p><p>Ask at the desk.</p></article></body>""",
+    """<body><div class="top-menu"><a href="/">Start</a></div><div class="post-content marked-main"><h2>Two new trams</h2><p>They are longer than the old ones and have doors on both sides.</p><ul><li>Line 4</li><li>Line 9</li></ul></div></body>""",
+    """<body><main class="marked-main"><p>The market moves to the station square while the old one is being paved.</p><p>It opens at seven.</p></main><p><a href="/map">Map</a></p></body>""",
 )

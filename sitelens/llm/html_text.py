@@ -11,6 +11,7 @@ reach to the end of the page, as in browsers.
 
 from __future__ import annotations
 
+import bisect
 import html
 import re
 from collections.abc import Iterator
@@ -26,13 +27,22 @@ from sitelens.llm.example_pages import EXAMPLES
 from sitelens.sources.tables import read_table
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|select|iframe|title)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?:\s(?:[^>\"'/]|\"[^\"]*+\"|'[^']*+'|/(?!>))*+)?/>"
+    r"|<(script|style|template|noscript|svg|textarea|select|iframe|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role|data-main)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements before which an open paragraph, list item or table cell ends without an end tag.
+ENDS = dict.fromkeys(
+    "address article aside blockquote center details dialog div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split(),
+    frozenset("p"),
+) | {
+    "li": frozenset(("p", "li")), "dt": frozenset(("p", "dt", "dd")), "dd": frozenset(("p", "dt", "dd")),
+    "td": frozenset(("p", "td", "th")), "th": frozenset(("p", "td", "th")), "tr": frozenset(("p", "td", "th", "tr")),
+}
 MAIN_ELEMENTS = frozenset(["article", "main"])
 OTHER_ELEMENTS = frozenset("nav footer aside form button menu dialog".split())
 #: Names that pages commonly give to elements around the main text, and around anything else.
@@ -98,6 +108,7 @@ def blocks(page: str | None) -> list[Block]:
         linked += len(text.split()) if links else 0
 
     page, at = page or "", 0
+    form_ends = [m.start() for m in re.finditer("</form", page, re.IGNORECASE)]
     for token in TOKEN.finditer(page):
         if token.start() > at:
             add(page[at : token.start()])
@@ -116,18 +127,20 @@ def blocks(page: str | None) -> list[Block]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth:
                 del stack[depth:]
-        elif name not in VOID:
+        while not token[2] and stack[-1][0] in ENDS.get(name, ()):
+            stack.pop()
+        if not token[2] and name not in VOID:
             _, main, other, marked = stack[-1]
             names = [] if name in ("html", "body") else [x for value in NAMED.findall(token[4]) for x in value.strip("\"'").split()]
             main = main or name in MAIN_ELEMENTS or any(map(MAIN_NAMES.search, names))
             if name == "main" or name == "article" and other == 1 and all(x[0] != "article" for x in stack):
                 other = 0  # it was only the name of a wrapper
-            if name in OTHER_ELEMENTS or name == "header" and not main or any(map(WHOLE_NAMES.search, names)):
+            if name == "form" and _reach(form_ends, at, len(page)) > len(page) / 2:
+                names = []  # some platforms wrap the whole page in a form
+            elif name in OTHER_ELEMENTS or name == "header" and not main or any(map(WHOLE_NAMES.search, names)):
                 other = 2
             elif name not in MAIN_ELEMENTS and any(OTHER_NAMES.search(x) and not STATE_NAMES.search(x) for x in names):
                 other = max(other, 1)
-            if name == "p" and stack[-1][0] == "p":
-                stack.pop()
             stack.append((name, main, other, marked or "marked-main" in names))
     if at < len(page):
         add(page[at:])
@@ -135,6 +148,12 @@ def blocks(page: str | None) -> list[Block]:
     return found
 
 
+def _reach(ends: list[int], at: int, end: int) -> int:
+    """How far it is from `at` to the next of `ends`, or else to `end`."""
+    i = bisect.bisect_left(ends, at)
+    return (ends[i] if i < len(ends) else end) - at
+
+
 def features(found: list[Block]) -> np.ndarray:
     """One row per block with the figures named in WINDOW; outside the page everything is 0."""
     own = np.array([(b.words, b.links, b.in_main, b.in_other, b.heading) for b in found], float).reshape(-1, 5)

@@ -152,7 +152,7 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
             rows: list[tuple] = []
             held = 0
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                ids = np.append(token_ids(encoder, text.as_py()), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(token_ids(encoder, text.as_py(), tokenizer), END_OF_DOCUMENT).astype("<u4")
                 ends = np.arange(len(ids) % capacity or capacity, len(ids) + 1, capacity).tolist()
                 for i, (a, b) in enumerate(zip([0, *ends], ends)):
                     rows.append((doc_id, i, a, b - a, ids[a:b].tobytes()))
@@ -174,10 +174,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
 
 
 def packing_list(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
-    return pack_documents(docs, tokenizer).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    """Where each piece of each document goes, with a checksum in place of its ids, which are stored nowhere."""
+    pieces = cut(docs, tokenizer).withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return place_pieces(stored(pieces)).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,10 +14,12 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from sitelens.llm.store import stored
 
 END_OF_DOCUMENT = 0
+LONG_SPACE = 50_000
 BLOCK_TOKENS = 1 << 16
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -43,9 +46,21 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def token_ids(encoder: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """The ids of one text; none for null."""
-    return np.array(encoder.encode(text or "", allowed_special="all"), np.uint32)
+@lru_cache(maxsize=2)
+def _load_slow(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str | None, path: str | None = None) -> np.ndarray:
+    """The ids of one text; none for null.
+
+    The fast encoder fails on very long white space.  Texts with such go to the `tokenizers`
+    library, with the vocabulary file `path` (by default the one of `default_tokenizer`).
+    """
+    text = text or ""
+    if len(text) > LONG_SPACE and any(m.end() - m.start() > LONG_SPACE for m in re.finditer(r"\s+", text)):
+        return np.array(_load_slow(path or default_tokenizer()).encode(text, add_special_tokens=False).ids, np.uint32)
+    return np.array(encoder.encode(text, allowed_special="all"), np.uint32)
 
 
 def read_token_files(spark: SparkSession, path: str, width: int = 2) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -11,11 +12,12 @@ import corpus_pipeline
 from sitelens.llm import html_text, packing, tokens, vector_search
 
 TEXTS = [None, "", "  ", "a\n\n b", "x <|endoftext|> y", "中文 😀 'S don't I'LL", "\r\n\t x", " " * 500 + "x", "word " * 5000]
+LONG_SPACES = [" " * 1_000_000, "a" + " \n" * 100_000 + "b"]
 
 
 def test_ids_equal_those_of_the_tokenizers_library():
     plain, encoder = Tokenizer.from_file(tokens.default_tokenizer()), tokens.load_encoder(tokens.default_tokenizer())
-    for text in TEXTS:
+    for text in TEXTS + LONG_SPACES:
         assert tokens.token_ids(encoder, text).tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
@@ -119,3 +121,35 @@ def test_recall_and_scores_of_nearest_vectors(spark):
         hits += len(set(best) & {i for _, i, _ in own})
     assert hits >= 0.97 * 350 and {r.query_id for r in found} == set(range(0, 700, 20))
     assert vector_search.nearest(table.limit(0), "vec_id % 20 = 0").count() == 0
+
+
+def test_the_packing_list_tells_the_same_as_the_packed_pieces(documents):
+    docs = documents([*enumerate(TEXTS), (50, LONG_SPACES[0]), (51, None), (51, None)])
+    packed = {(r.doc_id, r.piece, r.length, zlib.crc32(r.ids)) for r in packing.pack_documents(docs, tokens.default_tokenizer()).collect()}
+    listed = packing.packing_list(docs, tokens.default_tokenizer()).collect()
+    assert {(r.doc_id, r.piece, r.length, r.ids_crc32) for r in listed} == packed
+    total = sum(r.length for r in listed)
+    assert len({r.sequence_id for r in listed}) <= -(-total // packing.CAPACITY) + 1
+
+
+ARTICLE = "<h1>A title</h1><p>The first paragraph has quite a few words in it, as most of them do.</p><p>Short end.</p>"
+TEXT = "A title\nThe first paragraph has quite a few words in it, as most of them do.\nShort end."
+
+
+def test_articles_that_odd_markup_surrounds():
+    whole = f"<article>{ARTICLE}</article>"
+    for page in (
+        f"<svg-icon name='x'></svg-icon>{whole}", f"<title-bar></title-bar>{whole}", f"<svg class='i' viewBox='0 0 1 1'/>{whole}",
+        f"<svg a='b'><path d='m'/>text</svg>{whole}", f"<form id='page'><nav><a href='/'>Home</a></nav>{whole}<input></form>",
+        f"<form id='page'><div class='content'>{ARTICLE}</div></form>", f"<p class='ad'>Buy this now<div class='content'>{ARTICLE}</div>",
+        f"<body><nav><a href='/'>Home</a></nav>{whole}<div>&copy; 2024 Some Firm. All rights reserved.</div></body>",
+        f"<body><div>{ARTICLE}</div><div>&copy; 2024 Some Firm. All rights reserved.</div></body>",
+        f"<ul><li class='ad'>Buy this<li class='ad'>And that</ul>{whole}<form><p>Get our letter</p></form>",
+    ):
+        assert html_text.main_text(page) == TEXT, page
+
+
+def test_main_text_of_tables(spark):
+    pages = spark.createDataFrame([(1, "u", f"<article>{ARTICLE}</article>", "x"), (2, None, None, "y"), (2, None, "", "z")], "page_id long, url string, html string, text string")
+    assert sorted(map(tuple, html_text.extract(pages).collect()), key=str) == [(1, "u", TEXT), (2, None, ""), (2, None, "")]
+    assert html_text.extract(pages.limit(0)).count() == 0
