@@ -14,6 +14,7 @@ runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -46,29 +47,45 @@ FEATURES = (
 )
 CONTEXT = 24
 PRECISION = 0.98
+_BLOCK = 256
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with `value` worked out only once per row."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _matches(text: Column, pattern: str) -> Column:
     """Every match as (start, end, value, before, after), from the matches and the pieces between them."""
     gaps = F.split(text, pattern, -1)
-    each = F.arrays_zip(
-        gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
-        F.slice(gaps, F.lit(2), F.size(gaps)).alias("rest"),
-    )
-
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.char_length(x["gap"])
-        end = start + F.char_length(x["value"])
-        span = F.struct(
-            start.alias("start"), end.alias("end"), x["value"].alias("value"),
-            F.right(x["gap"], F.lit(CONTEXT)).alias("before"), F.left(x["rest"], F.lit(1)).alias("after"),
-        )
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    every = F.arrays_zip(gaps.alias("gap"), values.alias("value"), F.slice(gaps, F.lit(2), F.size(gaps)).alias("rest"))
+
+    def total(sizes: Column, first: Column, count: Column) -> Column:
+        return F.aggregate(F.slice(sizes, first, count), F.lit(0), lambda done, x: done + x)
+
+    def blocks(sizes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / _BLOCK).cast("int")), lambda i: total(sizes, i * _BLOCK + 1, F.lit(_BLOCK)))
+
+    def spans(each: Column, sizes: Column, before: Column) -> Column:
+        def span(x: Column, i: Column) -> Column:
+            block = F.floor(i / _BLOCK).cast("int")
+            end = F.get(before, block) + total(sizes, block * _BLOCK + 1, i - block * _BLOCK + 1)
+            return F.struct(
+                (end - F.char_length(x["value"])).alias("start"), end.alias("end"), x["value"].alias("value"),
+                F.right(x["gap"], F.lit(CONTEXT)).alias("before"), F.left(x["rest"], F.lit(1)).alias("after"),
+            )
+
+        return F.filter(F.transform(each, span), lambda x: x["value"].isNotNull())
+
+    # An end is the sum of all sizes before.  Adding them up in blocks keeps the work in line with a text full of numbers.
+    found = _given(every, lambda each: _given(
+        F.transform(each, lambda x: F.char_length(x["gap"]) + F.coalesce(F.char_length(x["value"]), F.lit(0))),
+        lambda sizes: _given(blocks(sizes), lambda sums: _given(
+            F.transform(sums, lambda _, i: total(sums, F.lit(1), i)), lambda before: spans(each, sizes, before)
+        )),
+    ))
     none = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string,after:string>>)")
-    found = F.aggregate(
-        F.filter(each, lambda x: x["value"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("spans")), step
-    )["spans"]
     return F.when(text.rlike("[0-9@]"), found).otherwise(none)
 
 

@@ -129,3 +129,12 @@ def test_redaction(documents):
     assert texts == {1: "é mail <email>, call <phone>!", 2: "card <card>", 3: None, 4: "clean 12"}
     assert pii.redact(docs).columns == docs.columns
     assert pii.redact(docs.limit(0)).count() == 0
+
+
+def test_places_in_a_text_full_of_numbers(documents):
+    rng = random.Random(4)
+    text = " é ".join(rng.choice(["+49 30 1234567", "1.2.3.4", "12", "a@b.cd"]) for _ in range(3000))
+    row = pii.find(documents([(1, text), (2, "1234567, " * 30_000)])).where("doc_id = 1").first()
+    want = {(0, m.start(), m.end()) for m in re.finditer("a@b.cd", text)} | {(1, m.start(), m.end()) for m in re.finditer(r"1\.2\.3\.4", text)}
+    want |= {(3, m.start(), m.end()) for m in re.finditer(r"\+49 30 1234567", text)}
+    assert {tuple(x) for x in row.base} == want
