@@ -105,3 +105,12 @@ def test_orders_are_uploaded_again_only_after_another_refund(spark):
     log = event_rows(spark, [*rows, trade(7, "refund", "t2", 9)])
     assert [tuple(r) for r in write_upload(ad_conversions(log), folder, 1).collect()] == [("t2", "click", 3, 7.0, 9.0, 0.0, "EUR")]
     assert write_upload(ad_conversions(log), folder, 2).count() == 0
+
+
+def test_uploaded_texts_come_back_as_they_were(spark):
+    texts = [" a ", "a", "a\nb", "a\r\nb", 'q"x', 'q\\', "\\", "1,2", "'", "é"]
+    rows = [(t, "click", 1, 2.5, 0.0, 2.5, currency) for t, currency in zip(texts, ["", None, " EUR", "E\nR", *["EUR"] * 6])]
+    schema = "transaction_id string, click_id string, conversion_timestamp bigint, value double, refunded_value double, net_value double, currency string"
+    orders, folder = spark.createDataFrame(rows, schema), new_run_dir(spark, "upload")
+    assert {tuple(r) for r in write_upload(orders, folder, 0).collect()} == set(rows)
+    assert write_upload(orders, folder, 1).count() == 0
