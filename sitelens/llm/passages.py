@@ -14,12 +14,11 @@ shingle was changed.
 
 A passage that thousands of documents share would give millions of pairs.  So of all
 documents whose windows meet, each is compared, word by word, with the first one only.
-Windows that this leaves without a near copy may still have one among the others.  Up to
-GROUP of them are all compared with each other.  Larger groups are split by further
-hashes of the text around, each part gets a first document of its own, and so on.
-At last, every stretch of MIN_WORDS words around windows still without a copy becomes a
-key of its own.  Documents that meet there hold the same passage, so comparing each with
-the first is enough.
+Windows that this leaves without a near copy may still have one among the others.  For
+these, every stretch of MIN_WORDS words around the window becomes a key, as a whole and
+with each of its parts left out in turn.  Documents that meet there hold the same
+stretch but for one place, so comparing each with the first is enough.  The work grows
+with the number of windows, whatever the size of a group.
 """
 
 from __future__ import annotations
@@ -42,10 +41,8 @@ SIMILARITY = 0.8
 HASHES = 4
 #: Words that must agree on one side of the least shingle, itself included.  A changed word leaves so many on one side nearly everywhere.
 SIDE_WORDS = 12
-#: As many documents are all compared with each other.
-GROUP = 8
-#: Larger groups are split up to LEVELS times, in TREES independent ways for each stretch around a window.
-LEVELS, TREES = 5, 4
+#: Parts of a stretch of MIN_WORDS words, one of which may differ.
+PART_WORDS = 10
 _PLACE_BITS = np.uint64(28)
 
 
@@ -71,23 +68,37 @@ def least_places(hashes: np.ndarray, length: int) -> np.ndarray:
     return (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
 
 
-def compact_windows(hashes: np.ndarray, length: int) -> list[tuple[int, int, int]]:
-    """(place, first, last) of every hash that is the least of a stretch of at least `length`.
+def _nearest_before(keys: np.ndarray, equal: bool) -> np.ndarray:
+    """For each key the index of the nearest lesser one before it, or with `equal` of the nearest not greater; -1 if none.
 
-    Only the least hashes of runs of `length` can be, and the nearest lesser ones on both
-    sides are among them too, so the Cartesian tree is built over those alone.
+    All keys look back at once, and those that meet a greater key go on from where that one looks.
     """
-    places = np.unique(least_places(hashes, length)).tolist()
-    keys = (hashes[places] >> _PLACE_BITS).tolist()
-    found, path = [], []  # path: the tree's right edge as (key, place, first)
-    for key, place in zip(keys, places):
-        first = path[-1][1] + 1 if path else 0
-        while path and path[-1][0] > key:
-            _, at, first = path.pop()
-            found.append((at, first, place - 1))
-        path.append((key, place, first))
-    found.extend((at, first, len(hashes) - 1) for _, at, first in path)
-    return found
+    keys = np.concatenate([[0], keys.astype(np.int64) + 1])
+    limit = keys + equal
+    back = np.arange(-1, len(keys) - 1)
+    open_ones = np.arange(1, len(keys))
+    while len(open_ones := open_ones[keys[back[open_ones]] >= limit[open_ones]]):
+        back[open_ones] = back[back[open_ones]]
+    return back[1:] - 1
+
+
+def compact_windows(hashes: np.ndarray, length: int, bars: np.ndarray) -> np.ndarray:
+    """Columns place, first, last of every hash that is the least of a stretch of at least `length`.
+
+    No stretch reaches over one of the `bars`, which are true between two texts.  Only the
+    least hashes of runs of `length` can be the least of longer ones, and the nearest lesser
+    ones on both sides are among them too, so the Cartesian tree is built over those alone.
+    """
+    hashes = np.where(bars, np.uint64(0), hashes)
+    chosen = bars.copy()
+    chosen[least_places(hashes, length)] = True
+    places = np.flatnonzero(chosen)
+    keys = hashes[places] >> _PLACE_BITS
+    edges = np.concatenate([places, [len(hashes), -1]])
+    first = edges[_nearest_before(keys, True)] + 1
+    last = edges[len(places) - 1 - _nearest_before(keys[::-1], False)[::-1]] - 1
+    found = np.stack([places, first, last])
+    return found[:, ~bars[places] & (last - first + 1 >= length)]
 
 
 def windows(docs: DataFrame) -> DataFrame:
@@ -102,10 +113,8 @@ def windows(docs: DataFrame) -> DataFrame:
             ids, at = part.column(0).to_numpy(), 0
             for texts in batches(x.as_py() for x in part.column(1)):
                 words = hash_words(texts)
-                cuts = np.searchsorted(words.text, np.arange(len(texts) + 1))
-                made = [_keys(words.hash[a:b]) for a, b in zip(cuts, cuts[1:])]
-                doc = np.repeat(ids[at : at + len(texts)], [x.shape[1] for x in made])
-                key, place, before, after = np.concatenate(made, axis=1)
+                text, key, place, before, after = window_keys(words.text, words.hash)
+                doc = ids[at + text]
                 columns = [pa.array(key), pa.array(doc), pa.array(place << 16 | before << 8 | after)]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "spot"])
                 at += len(texts)
@@ -114,25 +123,35 @@ def windows(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "key long, doc_id long, spot long")
 
 
-def _keys(words: np.ndarray) -> np.ndarray:
-    """Rows key, place, before, after: two columns for each window, for the words up to and from its least shingle."""
+def window_keys(text: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, key, place, before, after) of the windows of several texts, given the text and hash of each word.
+
+    A window has two keys, for the words up to and from its least shingle.
+    """
     length = MIN_WORDS - SHINGLE_WORDS + 1
-    plain = shingles(words)
+    plain, sides = shingles(words), shingles(words, SIDE_WORDS)
     if len(plain) < length:
-        return np.zeros((4, 0), np.int64)
-    sides = shingles(words, SIDE_WORDS)
+        return (np.zeros(0, np.int64),) * 5
+    bars = text[: len(plain)] != text[SHINGLE_WORDS - 1 :]
+    whole = text[: len(sides)] == text[SIDE_WORDS - 1 :]
     found = []
     for salt in range(HASHES):
-        place, first, last = np.array(compact_windows(mixed(plain, salt + 1), length)).T
+        place, first, last = compact_windows(mixed(plain, salt + 1), length, bars)
         for start, side in ((place + SHINGLE_WORDS - SIDE_WORDS, 1), (place, 2)):
             ok = (start >= 0) & (start < len(sides))
+            ok[ok] = whole[start[ok]]
             key = mixed(sides[start[ok]], 10 * salt + side).view(np.int64)
             found.append(np.stack([key, place[ok], np.minimum(place - first, length)[ok], np.minimum(last - place, length)[ok]]))
-    every = np.concatenate(found, axis=1)
-    keys, first, group = np.unique(every[0], return_index=True, return_inverse=True)
-    reach = np.zeros((2, len(keys)), np.int64)
-    np.maximum.at(reach, (slice(None), group), every[2:])
-    return np.vstack([keys, every[1, first], reach])
+    key, place, *reach = np.concatenate(found, axis=1)
+    owner = text[place]
+    own_key = key ^ mixed(owner.astype(np.uint64), 1).view(np.int64)  # the same key in another text counts as another
+    order = np.argsort(own_key, kind="stable")
+    begin = np.flatnonzero(np.diff(own_key[order], prepend=~own_key[order[:1]]))
+    if not len(begin):
+        return (np.zeros(0, np.int64),) * 5
+    before, after = (np.maximum.reduceat(x[order], begin) for x in reach)
+    one = order[begin]
+    return owner[one], key[one], place[one] - np.searchsorted(text, owner[one]), before, after
 
 
 def shared_passages(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -224,52 +243,40 @@ PLACES = ["first_word", "end_word", "start", "end"]
 COMPARED = ["doc_id", "other_id", *PLACES, *[f"other_{c}" for c in PLACES]]
 
 
+def stretch_keys(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Keys of each stretch of MIN_WORDS words around `places`: as a whole, and with each part left out.
+
+    The part left out may also be a word longer, so that a stretch meets one with a word more or less.
+    """
+    parts = shingles(words, PART_WORDS)
+    starts = np.unique(places[:, None] + np.arange(SHINGLE_WORDS - MIN_WORDS, 1))
+    at = np.arange(0, MIN_WORDS, PART_WORDS)
+    weights = mixed(at.astype(np.uint64), 1) | np.uint64(1)
+    found = []
+    for left_out in range(-1, len(at)):
+        for longer in (0, 1) if 0 < left_out < len(at) - 1 else (0,):
+            shift = at + longer * (np.arange(len(at)) > left_out)
+            fit = starts[(starts >= 0) & (starts + shift[-1] < len(parts))]
+            rows = parts[fit[:, None] + shift]
+            if left_out >= 0:
+                rows[:, left_out] = left_out
+            found.append(mixed((rows * weights).sum(axis=1, dtype=np.uint64)))
+    return np.unique(np.concatenate(found)).view(np.int64)
+
+
 def _stretches(texts: DataFrame, spots: DataFrame) -> DataFrame:
-    """(key, doc_id) for each stretch of MIN_WORDS words around the least shingles at `spots` (doc_id, place)."""
+    """(key, doc_id) for the stretches around the least shingles at `spots` (doc_id, place)."""
     places = spots.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for doc_id, text, places in zip(*part.columns):
-                every = shingles(hash_words([(text.as_py() or "").encode()]).hash, MIN_WORDS)
-                reach = np.arange(SHINGLE_WORDS - MIN_WORDS, 1)
-                starts = np.unique(np.array(places.as_py())[:, None] + reach)
-                keys = np.unique(every[starts[(starts >= 0) & (starts < len(every))]]).view(np.int64)
+                keys = stretch_keys(hash_words([(text.as_py() or "").encode()]).hash, np.array(places.as_py()))
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), doc_id.as_py()))], ["key", "doc_id"])
 
     return texts.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(run, "key long, doc_id long")
 
 
-def _further_hashes(texts: DataFrame, spots: DataFrame) -> DataFrame:
-    """(doc_id, place, tree, further) for each of `spots` (doc_id, place): LEVELS hashes by which to split its group.
-
-    A passage around the place is close to one of the stretches of its length that begin
-    every SHINGLE_WORDS words.  Near copies mostly have the same least hash there.
-    """
-    places = spots.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    length = MIN_WORDS - SHINGLE_WORDS + 1
-    reach = np.arange(1 - length, 1, SHINGLE_WORDS)
-    trees = len(reach) * TREES
-
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for doc_id, text, places in zip(*part.columns):
-                plain, at = shingles(hash_words([(text.as_py() or "").encode()]).hash), np.array(places.as_py())
-                starts = np.clip(at[:, None] + reach, 0, len(plain) - length)
-                within = starts[:, :, None] + np.arange(length)
-                least = [mixed(plain, HASHES + 1 + i)[within].min(axis=2) for i in range(TREES * LEVELS)]
-                further = np.stack(least, axis=2).view(np.int64).ravel()
-                ends = pa.array(np.arange(0, len(further) + 1, LEVELS, dtype=np.int32))
-                columns = [
-                    pa.array(np.full(len(at) * trees, doc_id.as_py())), pa.array(np.repeat(at, trees)),
-                    pa.array(np.tile(np.arange(trees), len(at))), pa.ListArray.from_arrays(ends, pa.array(further)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "tree", "further"])
-
-    rows = texts.join(places, "doc_id").select("doc_id", "text", "places")
-    return rows.mapInArrow(run, "doc_id long, place long, tree long, further array<long>")
-
-
 def _without_copy(spots: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of `spots` (doc_id, place, any others) that lie in none of the passages `found`."""
     covered = found.select("doc_id", "first_word", "end_word").union(found.select("other_id", "other_first_word", "other_end_word"))
@@ -277,35 +284,12 @@ def _without_copy(spots: DataFrame, found: DataFrame) -> DataFrame:
     return spots.join(covered, inside, "left_anti")
 
 
-def _meeting(spots: DataFrame, chosen: str) -> DataFrame:
-    """Pairs (doc_id, other_id) of windows with the same key that reach far enough for a passage; the lesser one is `chosen`."""
-    others = spots.where(chosen).select(
-        "key", F.col("doc_id").alias("other_id"), F.col("before").alias("other_before"), F.col("after").alias("other_after")
-    )
+def _meeting(windows: DataFrame) -> DataFrame:
+    """Pairs (doc_id, other_id) of windows with the first one of the same key, if both reach far enough for a passage."""
+    others = windows.where("doc_id = first_id").select("key", F.col("before").alias("other_before"), F.col("after").alias("other_after"))
     overlap = F.least("before", "other_before") + F.least("after", "other_after") + SHINGLE_WORDS
-    return spots.join(others, "key").where((F.col("doc_id") > F.col("other_id")) & (overlap >= MIN_WORDS)).select("doc_id", "other_id").distinct()
-
-
-def _among_others(shared: DataFrame, pairs: DataFrame, found: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`pairs` and `found` with those among documents that have no near copy in the first one of their group."""
-    new = found
-    left = shared.where("doc_id > first_id").select("key", "doc_id", "place", "before", "after")
-    for level in range(LEVELS + 1):
-        left = stored(_without_copy(left, new))
-        sizes = left.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).where("n > 1")
-        left = stored(left.join(sizes, "key"))
-        if left.isEmpty():
-            break
-        more = stored(_meeting(left, f"n <= {GROUP} or doc_id = first_id").join(pairs, ["doc_id", "other_id"], "left_anti"))
-        new = stored(compare(more, texts))
-        pairs, found = pairs.union(more), found.union(new)
-        left = left.where(f"n > {GROUP} and doc_id > first_id").drop("n", "first_id")
-        if level == 0:
-            left = stored(_without_copy(left, new))
-            left = left.join(_further_hashes(texts, left), ["doc_id", "place"]).withColumn("key", F.xxhash64("key", "tree")).drop("tree")
-        if level < LEVELS:
-            left = left.withColumn("key", F.xxhash64("key", F.col("further")[level]))
-    return pairs, found
+    met = windows.where("doc_id > first_id").join(others, "key").where(overlap >= MIN_WORDS)
+    return met.select("doc_id", F.col("first_id").alias("other_id")).distinct()
 
 
 def _firsts(keyed: DataFrame) -> DataFrame:
@@ -327,11 +311,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         made.join(stored(_firsts(made)), "key")
         .selectExpr("*", "spot >> 16 as place", "(spot >> 8) & 255 as before", "spot & 255 as after").drop("spot")
     )
-    pairs = stored(_meeting(shared, "doc_id = first_id"))
+    pairs = stored(_meeting(shared))
     involved = shared.select("doc_id").distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(involved, "doc_id", "left_semi"))
-    pairs, found = _among_others(shared, pairs, stored(compare(pairs, texts)), texts)
-    keyed = stored(_stretches(texts, _without_copy(shared, found)))
+    found = stored(compare(pairs, texts))
+    left = stored(_without_copy(shared.where("doc_id > first_id").select("key", "doc_id", "place"), found))
+    keyed = stored(_stretches(texts, left.join(_firsts(left), "key", "left_semi")))
     more = keyed.join(_firsts(keyed), "key").where("doc_id > first_id").select("doc_id", F.col("first_id").alias("other_id")).distinct()
     found = found.union(compare(more.join(pairs, ["doc_id", "other_id"], "left_anti"), texts))
 

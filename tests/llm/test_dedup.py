@@ -87,8 +87,9 @@ def test_short_passages_with_a_changed_word_share_a_key(prose):
         edited = [*words]
         edited[len(words) // 2] = "changed"
         texts = (f"{prose(60, 1000 + i)} {' '.join(words)} {prose(60, 2000 + i)}", f"{prose(60, 3000 + i)} {' '.join(edited)} {prose(60, 4000 + i)}")
-        one, two = (passages._keys(hash_words([text.encode()]).hash)[0] for text in texts)
-        met += bool(np.isin(one, two).any())
+        words = hash_words([text.encode() for text in texts])
+        text, key, *_ = passages.window_keys(words.text, words.hash)
+        met += bool(np.isin(key[text == 0], key[text == 1]).any())
     assert met >= 0.98 * 300
 
 
@@ -107,3 +108,29 @@ def test_near_copies_are_found_though_the_first_document_has_only_a_part(documen
         longer[27] = "changed" if i == 1020 else longer[27]
     found = {r.doc_id for r in passages.repeated_passages(documents(texts)).collect()}
     assert found == {i + k for i in range(0, 300, 10) for k in (1, 2)} | {1020, 1030}
+
+
+def test_stretches_with_one_changed_missing_or_added_word_share_a_key(prose):
+    words = prose(50, 1).split()
+    for at in range(50):
+        for edit in (["changed"], [], ["added", words[at]]):
+            copies = ([*words[:at], *edit, *words[at + 1 :]], words)
+            # a missing word leaves 49, so both go on with the same word
+            keys = [passages.stretch_keys(hash_words([" ".join([*copy, "end"]).encode()]).hash, np.arange(6)) for copy in copies]
+            assert np.isin(*keys).any(), (at, edit)
+
+
+def test_windows_equal_those_of_a_plain_search():
+    rng = np.random.default_rng(3)
+    hashes = rng.integers(1, 12, 300).astype(np.uint64) << np.uint64(40)  # many ties
+    bars = rng.random(300) < 0.03
+    expected = []
+    for place in np.flatnonzero(~bars):
+        first = last = place
+        while first > 0 and not bars[first - 1] and hashes[first - 1] > hashes[place]:
+            first -= 1
+        while last < 299 and not bars[last + 1] and hashes[last + 1] >= hashes[place]:
+            last += 1
+        if last - first + 1 >= 7:
+            expected.append((place, first, last))
+    assert expected and list(zip(*passages.compact_windows(hashes, 7, bars))) == expected
