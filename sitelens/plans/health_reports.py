@@ -24,14 +24,15 @@ def daily_health(log: DataFrame, as_of: str = "2024-03-31", days: int = 7) -> Da
     return g.orderBy(F.col("event_date").desc())
 
 
-def daily_health_approx(log: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct counts per event date over the whole log (HyperLogLog++ sketches).
+def daily_health_approx(log: DataFrame, precision: int = 13) -> DataFrame:
+    """Approximate distinct counts per event date over the whole log.
 
-    Each count is a fixed-size sketch merged across tasks, so a date with
-    billions of events costs no more memory than a small one.
+    Each count is a HyperLogLog sketch that grows up to 2**`precision` slots and is merged
+    across tasks, so a date with billions of events costs no more memory than a small one.
+    The standard error is about 1.04 / sqrt(2**precision), here 1.1 %.
     """
     g = log.groupBy("event_date").agg(
-        *[F.approx_count_distinct(c, relative_error).alias(n) for n, c in COUNTED]
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, precision)).alias(n) for n, c in COUNTED]
     )
     return g.orderBy(F.col("event_date").desc())
 
