@@ -51,16 +51,22 @@ def _entries(log: DataFrame, bag: str) -> Column:
 def parameter_catalog(log: DataFrame) -> DataFrame:
     """Every parameter per bag: rows that hold it, fill it or repeat it, its value slots and its dates of use."""
     bags = log.select("event_date", F.explode(F.array(*[_entries(log, b) for b in BAGS])).alias("held")).select("event_date", "held.*")
-    names = F.array_distinct(F.transform("entries", lambda e: F.struct(e["name"].alias("name"))))
-    named = bags.select("event_date", "bag", "entries", F.explode(names).alias("own")).select(
-        "event_date", "bag", F.col("own.name").alias("name"),
-        F.filter("entries", lambda e: e["name"].eqNullSafe(F.col("own.name"))).alias("same"),
-    ).withColumn("slots", F.array_sort(F.array_distinct(F.flatten("same.slots"))))
+    names = F.array_distinct("entries.name")
+
+    def merged(name: Column) -> Column:
+        same = F.filter("entries", lambda e: e["name"].eqNullSafe(name))
+        slots = F.array_sort(F.array_distinct(F.flatten(F.transform(same, lambda e: e["slots"]))))
+        return F.struct(name.alias("name"), slots.alias("slots"), (F.size(same) > 1).alias("repeated"))
+
+    single = F.transform("entries", lambda e: F.struct(e["name"].alias("name"), e["slots"].alias("slots"), F.lit(False).alias("repeated")))
+    # few bags repeat a name, and only those need their entries merged
+    own = F.when(F.size(names) == F.size("entries"), single).otherwise(F.transform(names, merged))
+    named = bags.select("event_date", "bag", F.explode(own).alias("own")).select("event_date", "bag", "own.*")
     filled = F.size("slots") > 0
     return named.groupBy("bag", "name").agg(
         F.count("*").alias("rows"),
         F.count_if(filled).alias("filled_rows"),
-        F.count_if(F.size("same") > 1).alias("repeated_rows"),
+        F.count_if("repeated").alias("repeated_rows"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("slots")))).alias("slots"),
         F.min(F.when(filled, F.col("event_date"))).alias("first_event_date"),
         F.max(F.when(filled, F.col("event_date"))).alias("last_event_date"),
