@@ -12,6 +12,9 @@ fingerprints then share such a key, and an equality join with a bit count finds
 Large groups of near copies would share keys all over.  So each fingerprint is first
 linked to one centre per whole segment, which joins most of such a group into one
 component; the full search then returns only links between different components.
+
+A fingerprint has dozens of keys, which Spark's size estimates leave out.  So the joins on
+keys ask for a merge join: a broadcast would bring all keys to the driver.
 """
 
 from __future__ import annotations
@@ -84,7 +87,7 @@ def similar_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     whole = nodes.select("node", "bits", F.explode(F.array(*[_part(i, start, width) for i, (start, width) in enumerate(segments)])).alias("key"))
     centres = whole.groupBy("key").agg(F.min_by("bits", "node").alias("bits"), F.min("node").alias("node"))
     first = connected_components(
-        whole.alias("x").join(centres.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") > F.col("y.node")) & close)
+        whole.alias("x").join(centres.alias("y").hint("merge"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") > F.col("y.node")) & close)
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
     nodes = stored(
@@ -93,11 +96,11 @@ def similar_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     apart = F.col("x.component") != F.col("y.component")
     links = _keyed(nodes, segments, None).alias("x").join(
-        _keyed(nodes, segments, None).alias("y"),
+        _keyed(nodes, segments, None).alias("y").hint("merge"),
         (F.col("x.key") == F.col("y.key")) & (F.col("x.component") > F.col("y.component")) & close,
     ).select(F.col("x.component").alias("a"), F.col("y.component").alias("b")).unionByName(
         _keyed(nodes, segments, 1).alias("x").join(
-            _keyed(nodes, segments, 0).alias("y"), (F.col("x.key") == F.col("y.key")) & apart & close
+            _keyed(nodes, segments, 0).alias("y").hint("merge"), (F.col("x.key") == F.col("y.key")) & apart & close
         ).select(F.col("x.component").alias("a"), F.col("y.component").alias("b"))
     )
     last = connected_components(links)

@@ -38,6 +38,24 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r.id: r.component for r in got.collect()} == dict(enumerate(group))
 
 
+def _plans_of(monkeypatch, module, name):
+    """The plans of all tables handed to a function from now on."""
+    plans, called = [], getattr(module, name)
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return called(df)
+
+    monkeypatch.setattr(module, name, noted)
+    return plans
+
+
+def test_keys_of_fingerprints_are_not_broadcast(spark, monkeypatch):
+    plans = _plans_of(monkeypatch, simhash, "connected_components")
+    simhash.similar_groups(spark.range(50).selectExpr("id", "xxhash64(id) as bits"))
+    assert len(plans) == 2 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_one_of_each_group_stays(documents, prose):
     a = prose(300, 1)
     docs = documents([(5, a), (3, a), (9, a.replace(" ", "\n", 3)), (4, prose(300, 2)), (7, None), (8, ""), (None, "x")])
