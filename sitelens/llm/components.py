@@ -14,16 +14,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger neighbours
     its smallest neighbour, then every node links itself and its smaller neighbours to the
     smallest of them.  That takes few rounds even on long chains, and each round is a
-    handful of grouped minima and joins.  Links with a null end and loops are ignored.
+    handful of grouped minima and merge joins, so no table of nodes is broadcast.  Links with a null end and loops are ignored.
     """
     links = stored(_down(links.select("a", "b").where("a is not null and b is not null")))
     before = _digest(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        larger = _down(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        larger = _down(both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smaller = larger.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = stored(_down(smaller.unionByName(least.withColumnRenamed("m", "b"))))
         after = _digest(links)
         if after == before:

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from sitelens.llm import passages, simhash
+from sitelens.llm import components, passages, simhash
 from sitelens.llm.components import connected_components
 from sitelens.llm.words import hash_words
 
@@ -72,6 +72,12 @@ def test_components_of_a_long_chain_and_of_nothing(spark):
     assert connected_components(chain.limit(0)).count() == 0
 
 
+def test_nodes_of_a_graph_are_not_broadcast(spark, monkeypatch):
+    plans = _plans_of(monkeypatch, components, "stored")
+    connected_components(spark.range(20).selectExpr("id as a", "id + 1 as b"))
+    assert len(plans) > 1 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_planted_passages_are_found_and_clean_documents_are_not(documents, prose):
     passage, shorter = prose(60, 100), prose(40, 101)
     edited = passage.split()
