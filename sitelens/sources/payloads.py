@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.functions.bags import BAG_COLUMNS
+from sitelens.functions.bags import BAG_COLUMNS, first_of_each_name
 
 ENVELOPE = ("event_name", "event_id", "event_origin", "event_date", "event_timestamp", "page_id", "page_date")
 
@@ -31,9 +31,7 @@ def bag_object(bag: str, slots) -> Column:
         F.transform(b, lambda e: F.struct(e["name"].alias("name"), value_of(e).alias("v"))),
         lambda e: e["v"].isNotNull() & e["name"].isNotNull(),
     )
-    names = F.transform(with_value, lambda e: e["name"])
-    first = F.filter(with_value, lambda e, i: F.array_position(names, e["name"]) == i + 1)
-    return F.map_from_entries(F.transform(first, lambda e: F.struct(e["name"], e["v"])))
+    return F.map_from_entries(first_of_each_name(with_value))
 
 
 BAG_SLOTS = {
