@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.functions.bags import SLOTS, param
+from sitelens.functions.bags import SLOTS, first_of_each_name, param
 from sitelens.functions.json_entries import document_entries
 from sitelens.operators.hits import typed_entries
 from sitelens.operators.sessions import SITE, event_order
@@ -95,9 +95,7 @@ def merge_layers(layers: list[tuple[str, Column]], protected=PROTECTED) -> Colum
         F.filter(t, lambda e: ~e["name"].isin(*protected)) if layer in CUSTOM_LAYERS else t
         for (layer, _), t in zip(layers, tagged)
     ]
-    stacked = F.concat(*[F.coalesce(a, F.array()) for a in allowed])
-    names = F.transform(stacked, lambda e: e["name"])
-    return F.filter(stacked, lambda e, i: F.array_position(names, e["name"]) == i + 1)
+    return first_of_each_name(F.concat(*[F.coalesce(a, F.array()) for a in allowed]))
 
 
 def stored_entries(bag: Column) -> Column:
