@@ -20,14 +20,14 @@ from sitelens.streaming.sources import run_to_end, table_stream
 
 def append_backend_events(batch: DataFrame, batch_id: int, log: DataFrame, store: str, sender_agent: str = SENDER_AGENT) -> None:
     """Store one micro-batch: its attached events, the refused hits, and the rows of `attached` in a folder of the batch."""
-    batch = batch.persist()
     checked = check_columns(parse_hits(batch), sender_agent)
+    # Several tables are written from the few hits of the backend: check the whole batch once.
     backend = checked.where(first_reason(VALIDATION_ORDER).isNull() & (F.col("b_event_origin") == OFFLINE)).withColumns(
-        {"pre_reason": F.lit(None).cast("string"), "visit_reason": F.lit(None).cast("string")})
+        {"pre_reason": F.lit(None).cast("string"), "visit_reason": F.lit(None).cast("string")}).persist()
     named_log = log_of_named_pages(backend, log)
     write_collected(collected(refuse_unknown_pages(backend, named_log), None, named_log), store)
-    attach_offline(batch, named_log, sender_agent).select(*OFFLINE_COLUMNS).write.mode("overwrite").parquet(f"{store}/attached/batch={batch_id}")
-    batch.unpersist()
+    attach_offline(backend.select(*batch.columns), named_log, sender_agent).select(*OFFLINE_COLUMNS).write.mode("overwrite").parquet(f"{store}/attached/batch={batch_id}")
+    backend.unpersist()
 
 
 def attach_stream(hits: DataFrame, log: DataFrame, store: str, checkpoint: str) -> StreamingQuery:

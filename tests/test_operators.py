@@ -11,6 +11,7 @@ from tests.conftest import bag, event_rows
 from sitelens.operators.ranking import percent_ranks
 from sitelens.operators.sessionize import sessionize
 from sitelens.plans import attribution_reports, session_reports
+from sitelens.plans.hit_reports import accepted_site_hits
 
 MIN = 60_000
 
@@ -137,3 +138,10 @@ def test_multi_touch_worked_example(spark):
     assert [round(r.position_based_attributed_revenue, 6) for r in mt] == [60.0, 15.0, 15.0, 60.0]
     st = attribution_reports.attribution_single_touch(log).collect()[0]
     assert st.last_click_channel_grouping == "direct" and st.last_click_non_direct_source == "google"
+
+
+def test_filters_on_checked_hits_parse_each_body_once(spark, tmp_path):
+    columns = "hit_id long, received_at long, method string, user_agent string, api_key_valid boolean, client_id string, session_cookie string, body string"
+    spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/hits")
+    checked = accepted_site_hits(spark.read.parquet(f"{tmp_path}/hits"))
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
