@@ -1,13 +1,13 @@
-"""Nearest vectors by inner product over one-bit codes, with exact scores for the final ranking.
+"""Nearest vectors by inner product over short codes, with exact scores for the final ranking.
 
-Every vector is turned by one random rotation and kept as the signs of its coordinates,
-its length, and how well the signs represent it.  From those follow an estimate of its
-inner product with a query and a bound on the estimate's error.  Within a block of rows,
-vectors whose upper bound reaches the k-th best lower bound are scored exactly; the best
-k of all blocks are the answer.  BOUND sets how rarely a true neighbour falls outside
-its bounds (well under one in a hundred).
+A vector's code is its direction with every coordinate rounded to 16 bits.  From two codes
+follow an estimate of the inner product and a strict bound on its error, so a vector is left
+out only if k others are surely nearer.  The rest are scored on the original vectors, and
+the answer is that of comparing everything.
+
+Codes of queries and rows meet in blocks of bounded size; whole vectors are only joined to
+the few pairs that remain.  Of equal vectors only the k + 1 smallest ids can be an answer.
 
-Queries meet the rows in blocks of bounded size, so that no task holds a whole table.
 Vectors that are null, all zero, of another length than most, or that hold nulls, infinities
 or NaN take no part.  Equal scores rank by the smaller id.
 """
@@ -25,94 +25,100 @@ from pyspark.sql.window import Window
 from sitelens.sources.tables import read_table
 
 NEIGHBOURS = 20
-BLOCK_ROWS = 16_384
-BOUND = 2.5
-_QUERIES_AT_ONCE = 256
-
-
-def rotation(width: int) -> np.ndarray:
-    """The same random orthogonal matrix everywhere."""
-    q, r = np.linalg.qr(np.random.default_rng(width).standard_normal((width, width)))
-    return q * np.sign(np.diag(r))
+BLOCK_ROWS = 131_072
+BLOCK_QUERIES = 65_536
+#: Queries are dealt into smaller blocks until this many tasks share the work.
+TASKS = 24
+STEPS = 32_767
+_CELLS_AT_ONCE = 1 << 23
 
 
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, vector) of the vectors that take part."""
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where(
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector")).where(
         "vec_id is not null and forall(vector, x -> x is not null and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
     )
     width = rows.agg(F.mode(F.size("vector"), True)).first()[0]
     return rows.where(F.size("vector") == (width or 0))
 
 
-def build_index(rows: DataFrame, blocks: int) -> DataFrame:
-    """`rows` (vec_id, vector) dealt into blocks, one row each: ids, vectors, packed sign bits, lengths and fits."""
-
-    def pack(key: tuple, table: pa.Table) -> pa.Table:
-        ids = table["vec_id"].to_numpy()
-        order = np.argsort(ids, kind="stable")
-        vectors = np.stack(table["vector"].to_numpy(zero_copy_only=False))[order]
-        lengths = np.linalg.norm(vectors, axis=1)
-        turned = vectors / lengths[:, None] @ rotation(vectors.shape[1]).T
-        fits = np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
-        packed = [ids[order], vectors, np.packbits(turned > 0, axis=1), lengths, fits]
-        return pa.table([pa.array([key[0].as_py()], pa.int32()), *[pa.array([x.tobytes()]) for x in packed]], names=NAMES)
-
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
-    return rows.select(block, "vec_id", "vector").groupBy("block").applyInArrow(
-        pack, "block int, ids binary, vectors binary, codes binary, lengths binary, fits binary"
-    )
-
-
-NAMES = ["block", "ids", "vectors", "codes", "lengths", "fits"]
-
+def encode(rows: DataFrame) -> DataFrame:
+    """(vec_id, code, length) of `rows` (vec_id, vector)."""
 
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, block: dict[str, bytes], k: int) -> Iterator[tuple]:
-    """(query id, vector id, score) of each query's k nearest vectors of one block."""
-    width = queries.shape[1]
-    ids, lengths, fits = np.frombuffer(block["ids"], np.int64), np.frombuffer(block["lengths"]), np.frombuffer(block["fits"])
-    vectors = np.frombuffer(block["vectors"]).reshape(-1, width)
-    bits = np.unpackbits(np.frombuffer(block["codes"], np.uint8).reshape(len(ids), -1), axis=1, count=width)
-    signs = (2 * bits.astype(np.float32) - 1) / np.float32(np.sqrt(width))
-    scale = (lengths / fits).astype(np.float32)
-    spread = (BOUND * lengths * np.sqrt(np.maximum(1 - fits**2, 0)) / fits / np.sqrt(max(width - 1, 1))).astype(np.float32)
-    turned = (queries @ rotation(width).T).astype(np.float32)
-    for a in range(0, len(queries), _QUERIES_AT_ONCE):
-        estimates = turned[a : a + _QUERIES_AT_ONCE] @ signs.T * scale
-        for i, estimate in enumerate(estimates, a):
-            error = spread * np.float32(np.linalg.norm(queries[i]))
-            lower = np.where(ids == query_ids[i], -np.inf, estimate - error)
-            floor = np.partition(lower, -k)[-k] if len(lower) > k else -np.inf
-            near = np.flatnonzero((estimate + error >= floor) & (ids != query_ids[i]))
-            scores = (vectors[near] * queries[i]).sum(axis=1)
-            for j in np.lexsort((ids[near], -scores))[:k]:
-                yield query_ids[i], ids[near[j]], scores[j]
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            if part.num_rows:
+                vectors = part.column("vector").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(part.num_rows, -1)
+                most = np.abs(vectors).max(axis=1, keepdims=True)
+                lengths = np.linalg.norm(vectors / most, axis=1, keepdims=True)
+                codes = np.rint(vectors / most / lengths * STEPS).astype(np.int16)
+                packed = pa.array([x.tobytes() for x in codes], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("vec_id"), packed, pa.array((most * lengths)[:, 0])], ["vec_id", "code", "length"])
+
+    return rows.select("vec_id", "vector").mapInArrow(run, "vec_id long, code binary, length double")
+
+
+def _decoded(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.frombuffer(b"".join(table["code"].to_pylist()), np.int16).reshape(table.num_rows, -1)
+    return table["vec_id"].to_numpy(), codes.astype(np.float32) / np.float32(STEPS)
+
+
+def near_pairs(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """(query_id, vec_id, least, most): pairs that may be among a query's k nearest, with bounds of score / query length."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32), np.zeros(0, np.float32))]
+    if queries.num_rows and rows.num_rows:
+        (query_ids, asked), (ids, codes) = _decoded(queries), _decoded(rows)
+        width, lengths = codes.shape[1], rows["length"].to_numpy().astype(np.float32)
+        rounding = np.sqrt(width) / 2 / STEPS
+        error = lengths * np.float32(2 * rounding + rounding**2 + (width + 8) * 2.0**-23)
+        codes *= lengths[:, None]
+        # A query's own rows don't count.
+        wanted = k + int(np.unique(ids, return_counts=True)[1].max())
+        # The k-th best of the best of each group is no better than the k-th best of all, and found sooner.
+        size = max(1, min(64, len(ids) // (8 * wanted)))
+        groups = len(ids) // size
+        step = max(1, _CELLS_AT_ONCE // len(ids))
+        for a in range(0, len(asked), step):
+            least = asked[a : a + step] @ codes.T - error
+            if groups >= wanted:
+                best = least[:, : groups * size].reshape(len(least), size, groups).max(axis=1)
+                floor = np.partition(best, groups - wanted, axis=1)[:, groups - wanted, None]
+            else:
+                floor = np.float32(-np.inf)
+            query, row = np.divmod(np.flatnonzero(least + 2 * error >= floor), len(ids))
+            other = query_ids[a + query] != ids[row]
+            query, row = query[other], row[other]
+            found.append((query_ids[a + query], ids[row], least[query, row], least[query, row] + 2 * error[row]))
+    return pa.table([np.concatenate(x) for x in zip(*found)], names=["query_id", "vec_id", "least", "most"])
 
 
 def nearest(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest other vectors of each row for which `is_query` holds."""
     rows = usable(vectors)
-    blocks, query_blocks = (1 + x.count() // BLOCK_ROWS for x in (rows, rows.where(is_query)))
-    index = build_index(rows, blocks)
-    asked = build_index(rows.where(is_query), query_blocks).select(
-        F.col("block").alias("asked"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
+    queries = rows.where(is_query)
+    n, asked = rows.count(), queries.count()
+    row_blocks = 1 + n // BLOCK_ROWS
+    query_blocks = 1 + max(asked // BLOCK_QUERIES, min(asked // 1024, TASKS // row_blocks))
+    copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    first_copies = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+
+    def dealt(table: DataFrame, own: int, others: int, pair: str) -> DataFrame:
+        """Every row once for each block of the other side."""
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(own))
+        met = encode(table).select("*", block.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias("other"))
+        return met.select(F.expr(pair).cast("int").alias("pair"), "vec_id", "code", "length").repartition(2 * own * others, "pair").groupBy("pair")
+
+    found = dealt(queries, query_blocks, row_blocks, f"own * {row_blocks} + other").cogroup(
+        dealt(first_copies, row_blocks, query_blocks, f"other * {row_blocks} + own")
+    ).applyInArrow(lambda left, right: near_pairs(left, right, k), "query_id long, vec_id long, least float, most float")
+    best = Window.partitionBy("query_id").orderBy(F.desc("least")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    near = found.withColumn("floor", F.nth_value("least", k).over(best)).where("floor is null or most >= floor").select("query_id", "vec_id").distinct()
+    score = F.aggregate(F.zip_with("query", "vector", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda total, x: total + x)
+    scored = near.join(rows, "vec_id").join(queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")), "query_id").select(
+        "query_id", "vec_id", score.alias("score")
     )
-    pairs = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for row in range(part.num_rows):
-                pair = {name: part.column(name)[row].as_py() for name in part.schema.names}
-                query_ids = np.frombuffer(pair["query_ids"], np.int64)
-                queries = np.frombuffer(pair["queries"]).reshape(len(query_ids), -1)
-                found = list(zip(*best_in_block(queries, query_ids, pair, k)))
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
-
-    met = pairs.join(index, "block").repartition("block", "asked").select("query_ids", "queries", *NAMES[1:])
-    found = met.mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def run_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,6 +123,18 @@ def test_recall_and_scores_of_nearest_vectors(spark):
     assert vector_search.nearest(table.limit(0), "vec_id % 20 = 0").count() == 0
 
 
+def test_vectors_meet_in_blocks_of_small_rows(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 20)
+    vectors = np.random.default_rng(2).standard_normal((1000, 16)) * np.random.default_rng(3).lognormal(0, 1, (1000, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert vector_search.encode(vector_search.usable(table)).selectExpr("count(*)", "max(length(code))").first()[:] == (1000, 32)
+    found = {(r.query_id, r.rank): r.vec_id for r in vector_search.nearest(table, "vec_id % 20 = 0", 5).collect()}
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(50), np.arange(0, 1000, 20)] = -np.inf
+    assert found == {(20 * i, rank): j for i, row in enumerate(scores) for rank, j in enumerate(np.argsort(-row)[:5].tolist(), 1)}
+
+
 def test_the_packing_list_tells_the_same_as_the_packed_pieces(documents):
     docs = documents([*enumerate(TEXTS), (50, LONG_SPACES[0]), (51, None), (51, None)])
     packed = {(r.doc_id, r.piece, r.length, zlib.crc32(r.ids)) for r in packing.pack_documents(docs, tokens.default_tokenizer()).collect()}
