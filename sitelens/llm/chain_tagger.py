@@ -13,10 +13,10 @@ import numpy as np
 OUTSIDE, BEGIN, INSIDE = range(3)
 BUCKETS = 1 << 15
 EPOCHS, AT_ONCE, RATE, PENALTY = 10, 128, 0.3, 1e-3
-_NEVER = -1e9
+NEVER = -1e9
 #: Which tag may follow which: all but a span that continues where none began.
-_ALLOWED = np.array([[0, 0, _NEVER], [0, 0, 0], [0, 0, 0]])
-_FIRST = np.array([0, 0, _NEVER])
+_ALLOWED = np.array([[0, 0, NEVER], [0, 0, 0], [0, 0, 0]])
+_FIRST = np.array([0, 0, NEVER])
 
 
 class Tagger(NamedTuple):
@@ -72,15 +72,63 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]]) -> Tagger:
     return tagger
 
 
+def scores_of(tagger: Tagger, rows: np.ndarray) -> np.ndarray:
+    """The weight of each tag for each token, from features by token."""
+    total = np.zeros((len(rows), 3))
+    for column in rows.T:
+        total += tagger.features.take(column, axis=0)
+    return total
+
+
 def decode(tagger: Tagger, rows: np.ndarray) -> list[int]:
-    """The likeliest tags of one sequence, by Viterbi's algorithm."""
-    scores, moves = tagger.features[rows].sum(axis=1).tolist(), (tagger.moves + _ALLOWED).tolist()
-    best, came = [a + b for a, b in zip(scores[0], _FIRST.tolist())], []
-    for score in scores[1:]:
-        step = [max((best[a] + moves[a][b], -a) for a in range(3)) for b in range(3)]
-        came.append([-a for _, a in step])
-        best = [s + x for (s, _), x in zip(step, score)]
-    tags = [max(range(3), key=lambda t: (best[t], -t))]
+    """The likeliest tags of one sequence."""
+    return likeliest(tagger, rows, np.arange(len(rows)) == 0).tolist()
+
+
+def likeliest(tagger: Tagger, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The likeliest tags of sequences laid end to end, by Viterbi's algorithm; `first` marks where each begins.
+
+    The tokens are cut into equal parts that advance side by side.  The best way through each part
+    from every tag to every other tells the tags at the cuts; then each part is gone through once more.
+    """
+    if not len(rows):
+        return np.zeros(0, np.int64)
+    length = int(np.ceil(np.sqrt(len(rows))))
+    parts = -(-len(rows) // length)
+    scores, starts = np.zeros((parts * length, 3)), np.ones(parts * length, bool)
+    scores[: len(rows)], starts[: len(rows)] = scores_of(tagger, rows), first
+    # Parts come last in all arrays, so that each step is a few long operations.
+    scores = np.ascontiguousarray(scores.reshape(parts, length, 3).transpose(1, 2, 0))
+    starts = np.ascontiguousarray(starts.reshape(parts, length).T)
+    usual = np.repeat((tagger.moves + _ALLOWED)[:, :, None], parts, axis=2)
+
+    def moves(i: int) -> np.ndarray:
+        return np.where(starts[i], _FIRST[:, None], usual) if starts[i].any() else usual
+
+    through = np.repeat(np.where(np.eye(3), 0, NEVER)[:, :, None], parts, axis=2)
+    for i in range(length):
+        step = moves(i)
+        ways = [through[:, a, None] + step[a] for a in range(3)]
+        through = np.maximum(np.maximum(ways[0], ways[1]), ways[2]) + scores[i]
+    total, came = through[OUTSIDE, :, 0], []
+    for part in through.transpose(2, 0, 1)[1:]:
+        ways = total[:, None] + part
+        came.append(ways.argmax(axis=0))
+        total = ways.max(axis=0)
+    cuts = [int(total.argmax())]
     for back in reversed(came):
-        tags.append(back[tags[-1]])
-    return tags[::-1]
+        cuts.append(int(back[cuts[-1]]))
+    cuts = np.array([OUTSIDE, *cuts[::-1]])
+
+    best, backs = np.where(np.eye(3), 0, NEVER)[:, cuts[:-1]], np.zeros((length, 3, parts), np.int8)
+    for i in range(length):
+        step = moves(i)
+        outside, begin, inside = (best[a] + step[a] for a in range(3))
+        most = np.maximum(outside, begin)
+        backs[i] = np.where(inside > most, INSIDE, begin > outside)
+        best = np.maximum(most, inside) + scores[i]
+    tags, every = np.zeros((length + 1, parts), np.int64), np.arange(parts)
+    tags[length] = cuts[1:]
+    for i in range(length - 1, 0, -1):
+        tags[i] = backs[i, tags[i + 1], every]
+    return tags[1:].T.ravel()[: len(rows)]

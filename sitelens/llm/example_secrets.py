@@ -48,12 +48,17 @@ OTHER_PLACES = (
 PLAIN = (
     "forgot your password? click here to reset it", "the secret of a good soup is time", "a token of our thanks to everyone here", "password managers are useful for most people",
     "she kept the secret for many years", "enter your password twice to continue", "the key to success is practice", "api keys are listed on the next page",
+    "Der Der Der Der Preis Der Stadt Wien Und Der Rest", "Home News Shop Contact Home News Shop Contact About Us", "no no no no no no no no no no",
+    "TODAY ONLY!! INTERNATIONAL CHAMPIONSHIP!! EXTRAORDINARY PERFORMANCES,!! UNFORGETTABLE EVENINGS!! BE THERE!!",
+    "great*** offers&&& internationally### recommended$$$ by%%% professionals&&& everywhere### today***",
+    "Las responsabilidades internacionales. Straßenverkehrsordnung, Geschwindigkeitsbegrenzung und développement extraordinaire.",
     "das Geheimnis der Stadt bleibt ungelöst", "passwords must hold eight characters or more", "each token buys one ride on the tram", "pass the salt please, said the guest",
 )
 AROUND = (
     "We met on the market square in the morning and walked along the river.\n{}\nLater it rained, and everyone went home early.",
     "timeout = 30\nretries = 5\nhost = localhost;\n{}\nlog_level = info;\ncache = {{ size: 100 }}",
     "{}", "Hello all, {} and thank you for the help.",
+    "BIG SALE TODAY!! SHOES, HATS AND COATS!! ALL MUST GO!!\n{}\nCOME IN!! NOBODY SELLS FOR LESS. CALL NOW!!",
 )
 
 

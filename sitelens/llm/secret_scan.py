@@ -6,10 +6,8 @@ forms, such as a password in a sentence or in a database address.  It tags token
 shape, the words next to them and the kind of file, and was taught by the small invented
 files in `example_secrets`.
 
-The tagger looks at stretches without white space that hold a run of eight or more letters and
-digits mixed, and at the words after one like "password"; everywhere else the tag is fixed to
-outside.  So the likeliest tags are those of the whole text.  Its spans count only where no
-plain one overlaps them.
+The tagger looks at every token of the whole text.  Its spans count only where no plain one
+overlaps them.
 
 Positions count characters from 0, ends exclusive.  A null text has no spans.
 """
@@ -18,9 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sitelens.llm import chain_tagger
 from sitelens.llm.example_secrets import Example, examples
-from sitelens.llm.words import batches
+from sitelens.llm.words import batches, hash_words
 from sitelens.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "learned")
@@ -37,23 +33,22 @@ ASSIGN = re.compile(rb"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\
 ASSIGNED_NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 LEAST = {"assign": 6, "access": 20, "hex": 24}
-#: After one of these, the next words are looked at too.
-HINTS = (b"pass", b"pwd", b"secret", b"credential", b"bearer", b"kennwort", b"contrase\xc3\xb1a", b"api key", b"mot de ")
 #: Beginnings of words that often stand close before a secret.
-NAMES = ("pass", "pwd", "pw", "secret", "cred", "bearer", "kennwort", "contrase", "key", "token", "auth", "login", "admin", "root")
-WORDS_AFTER_HINT = 4
-CONTEXT_WORDS = 3
-MIXED_RUN = 8
+NAMES = (b"pass", b"pwd", b"pw", b"secret", b"cred", b"bearer", b"kennwort", b"contrase", b"key", b"token", b"auth", b"login", b"admin", b"root")
+#: Longer words, and those of several kinds of characters in turn, count by their length and kinds only.
+LONGEST_WORD = 12
 
 _BYTES = np.arange(256)
 _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
-_LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122)
+_UPPER = (_BYTES >= 65) & (_BYTES <= 90)
+_LOWER = (_BYTES >= 97) & (_BYTES <= 122)
 _HEX = _DIGIT | (_BYTES >= 97) & (_BYTES <= 102)
 _SPACE = (_BYTES == 32) | (_BYTES >= 9) & (_BYTES <= 13) | (_BYTES == 0)
 _CODE = np.isin(_BYTES, np.frombuffer(b"{}[]();=<>$", np.uint8))
-_TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
-_SHAPES = str.maketrans({**dict.fromkeys(map(chr, range(48, 58)), "0"), **dict.fromkeys(map(chr, range(97, 123)), "a"), **dict.fromkeys(map(chr, range(65, 91)), "A")})
-_SAME = re.compile(r"(.)\1+", re.S)
+#: One odd number for each feature, to hash it by.
+_FACTORS = np.random.default_rng(1).integers(1, 2**63, 17, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: 0 for white space, else one bit for marks, digits, capitals, and small letters with all beyond ASCII.
+_KIND = np.select([_SPACE, _DIGIT, _UPPER, _LOWER | (_BYTES >= 128)], [0, 2, 4, 8], 1).astype(np.uint8)
 
 
 class Span(NamedTuple):
@@ -63,12 +58,12 @@ class Span(NamedTuple):
     kind: int
 
 
-class Stretch(NamedTuple):
-    """Tokens to tag: where each begins and ends in its text (in characters), and their features."""
+class Tokens(NamedTuple):
+    """Words and marks in order: the text of each, its first byte and the byte after it in the run, and its features."""
 
-    text: int
-    begins: list[int]
-    ends: list[int]
+    text: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
     features: np.ndarray
 
 
@@ -77,6 +72,18 @@ def _runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _bits(numbers: np.ndarray) -> np.ndarray:
+    return np.frexp(numbers)[1].astype(np.uint64)
+
+
+def _joined(*parts: np.ndarray | int) -> np.ndarray:
+    """One number for each row of the parts, to be hashed."""
+    total = np.uint64(0)
+    for part in parts:
+        total = total * np.uint64(0x9E3779B97F4A7C15) + np.asarray(part, np.uint64)
+    return total
+
+
 def _places(data: bytes, names: tuple[bytes, ...]) -> list[int]:
     """Where any of `names` stands, in order."""
     found = []
@@ -92,6 +99,7 @@ class Batch:
     """Several texts as one run of bytes, each ended by a zero byte."""
 
     def __init__(self, texts: list[bytes]):
+        self.texts = texts
         self.data = b"\0".join(texts) + b"\0"
         self.lower = self.data.lower()
         self.codes = np.frombuffer(self.data, np.uint8)
@@ -121,88 +129,88 @@ class Batch:
         found += [(a, b, 2) for a, b in zip(begin[long].tolist(), end[long].tolist())]
         return [Span(t := self.text_of(a), self.place(t, a), self.place(t, b), kind) for a, b, kind in found]
 
-    def stretches(self) -> Iterator[Stretch]:
-        """The parts of the texts that may hold further secrets."""
-        begins, ends = _runs(~_SPACE[self.codes])
-        runs = np.stack(_runs((_DIGIT | _LETTER)[self.codes]))
-        runs = runs[:, runs[1] - runs[0] >= MIXED_RUN]
-        digits = np.concatenate([[0], np.cumsum(_DIGIT[self.codes])])
-        digits = digits[runs[1]] - digits[runs[0]]
-        looked_at = np.searchsorted(begins, runs[0][(digits > 0) & (digits < runs[1] - runs[0])], "right") - 1
-        hints = np.searchsorted(begins, _places(self.lower, HINTS), "right") - 1
-        after = (hints[:, None] + np.arange(WORDS_AFTER_HINT + 1)).ravel()
-        owner = np.searchsorted(self.first, begins, "right") - 1
-        after = after[after < len(begins)]
-        after = after[owner[after] == owner[np.repeat(hints, WORDS_AFTER_HINT + 1)[: len(after)]]] if len(after) else after
-        looked_at = np.unique(np.concatenate([looked_at, after]).astype(np.int64))
-        if not len(looked_at):
-            return
-        code = np.concatenate([[0], np.cumsum(_CODE[self.codes])])
-        new = np.flatnonzero(np.r_[True, (np.diff(looked_at) > 1) | (np.diff(owner[looked_at]) > 0)])
-        for a, b in zip(looked_at[new].tolist(), looked_at[np.r_[new[1:], len(looked_at)] - 1].tolist()):
-            text = int(owner[a])
-            low, high = int(self.first[text]), int(self.first[text + 1]) - 1
-            share = (code[high] - code[low]) / max(1, high - low)
-            around = max(a - CONTEXT_WORDS, int(np.searchsorted(owner, text))), min(b + 2, int(np.searchsorted(owner, text, "right")) - 1)
-            part = self.data[begins[around[0]] : ends[around[1]]].decode(errors="replace")
-            offset = self.place(text, begins[around[0]])
-            inner = self.place(text, begins[a]) - offset, self.place(text, ends[b]) - offset
-            yield _described(text, part, offset, inner, int(share > 0.003) + int(share > 0.02))
-
-
-@lru_cache(1 << 16)
-def _traits(token: str) -> tuple[str, str, str]:
-    """A token's size and mix of characters, its outline, and its first letters."""
-    shape = token.translate(_SHAPES)
-    outline = _SAME.sub(r"\1", shape)
-    size = min(len(token), 64).bit_length()
-    return f"{''.join(sorted(set(outline)))[:4]} {size} {min(len(outline), 31).bit_length()}", f"{outline[:5]} {size}", token[:4]
-
-
-def _described(text: int, part: str, offset: int, inner: tuple[int, int], code: int) -> Stretch:
-    found = [(m.start(), m.end(), m[0]) for m in _TOKEN.finditer(part)]
-    edge = (-9, -9, "")
-    padded = [edge, *found, (len(part) + 9, 0, "")]
-    words, begins, ends, rows = [""] * 4, [], [], []
-    for i, (begin, end, token) in enumerate(found, 1):
-        if inner[0] <= begin < inner[1]:
-            before, after = padded[i - 1], padded[i + 1]
-            mix, outline, head = _traits(token)
-            left = f"{before[2][:12].lower()}{'+' if before[1] == begin else ' '}"
-            right = f"{after[2][:12].lower()}{'+' if after[0] == end else ' '}"
-            near = next((n for n in range(1, 5) if words[-n].startswith(NAMES)), 0)
-            names = (
-                f"m{mix}", f"o{outline}", f"h{head}", f"<{left}", f">{right}", f"1{words[-1]}", f"2{words[-2]}", f"3{words[-3]}",
-                f"M{mix}{left}", f"n{near}{mix}", f"N{near}{left[-1]}{right[-1]}", f"c{code}{mix}", f"t{token[:12].lower()}", "",
-            )
-            rows.append([crc32(x.encode()) % chain_tagger.BUCKETS for x in names])
-            begins.append(begin + offset)
-            ends.append(end + offset)
-        if token[0].isalnum():
-            words.append(token[:16].lower())
-    return Stretch(text, begins, ends, np.array(rows, np.int32).reshape(len(rows), -1))
+    def tokens(self) -> Tokens:
+        """Every word and mark of the texts."""
+        kinds = _KIND[self.codes]
+        begins, ends = _runs(kinds > 1)
+        starts = kinds == 1
+        starts[begins] = True
+        begin = np.flatnonzero(starts)
+        if not len(begin):
+            return Tokens(begin, begin, begin, np.zeros((0, 1), np.uint16))
+        is_word = kinds[begin] > 1
+        end = begin + 1
+        end[is_word] = ends
+        text = np.searchsorted(self.first, begin, "right") - 1
+        size = _bits(np.minimum(end - begin, 64))
+        mix = _joined(np.bitwise_or.reduceat(kinds, begin), size)
+        changes = np.concatenate([[False], (kinds[1:] != kinds[:-1]) & (kinds[1:] > 1)])
+        changes[begins] = False
+        changed = np.add.reduceat(changes, begin, dtype=np.int64)
+        outline = _joined(kinds[begin], kinds[end - 1], np.minimum(changed, 4), size)
+        mix = _joined(mix, _bits(np.minimum(changed, 31)))
+        jumble = _joined(8 * changed // (end - begin), np.minimum(size, 4))
+        name = self.codes[begin].astype(np.uint64)
+        name[is_word] = np.where((ends - begins > LONGEST_WORD) | (changed[is_word] > 1), mix[is_word], hash_words(self.texts).hash)
+        head = np.zeros(len(begin), np.uint64)
+        for i in range(4):
+            at = np.minimum(begin + i, end - 1)
+            head = head * np.uint64(256) + np.where(begin + i < end, self.codes[at], 0).astype(np.uint64)
+
+        same = text[1:] == text[:-1]
+        touching = begin[1:] == end[:-1]
+        left, right, rough_left, rough_right = np.zeros((4, len(begin)), np.uint64)
+        left[1:] = np.where(same, _joined(name[:-1], 1 + touching), 0)
+        right[:-1] = np.where(same, _joined(name[1:], 1 + touching), 0)
+        rough_left[1:] = np.where(same, _joined(jumble[:-1], 1 + touching), 0)
+        rough_right[:-1] = np.where(same, _joined(jumble[1:], 1 + touching), 0)
+        tied = np.concatenate([[0], touching]) + 2 * np.concatenate([touching, [0]])
+
+        # The words before a token, nearest first; the number of a word that isn't there is 0.
+        words = np.concatenate([np.full(4, -1), np.flatnonzero(is_word)])
+        last = np.cumsum(is_word) - is_word + 4
+        named = np.isin(begin, _places(self.lower, NAMES))
+        before, near = [], np.zeros(len(begin), np.int64)
+        for i in range(1, 5):
+            word = words[last - i]
+            there = (word >= 0) & (text[word] == text)
+            before.append(np.where(there, name[word], 0))
+            near = np.where((near == 0) & there & named[word], i, near)
+        share = np.add.reduceat(_CODE[self.codes], self.first[:-1], dtype=np.int64) / np.diff(self.first)
+        code = ((share > 0.003) + (share > 0.02).astype(int))[text]
+        features = [
+            mix, outline, jumble, head, left, right, *before[:3], _joined(mix, left), _joined(near, mix), _joined(near, tied), _joined(code, mix), name,
+            _joined(rough_left, jumble, kinds[begin]), _joined(rough_right, jumble, kinds[begin]), np.zeros(len(begin), np.uint64),
+        ]
+        shift = np.uint64(65 - chain_tagger.BUCKETS.bit_length())
+        buckets = [(x * factor >> shift).astype(np.uint16) for x, factor in zip(features, _FACTORS)]
+        return Tokens(text, begin, end, np.stack(buckets, axis=1))
 
 
 def learn(made: list[Example]) -> chain_tagger.Tagger:
     """The tagger taught by example files."""
-    rows = []
-    for stretch in Batch([x.text.encode() for x in made]).stretches():
-        example = made[stretch.text]
-        inside = [example.begin <= a < example.end for a in stretch.begins]
+    batch = Batch([x.text.encode() for x in made])
+    tokens, rows = batch.tokens(), []
+    edges = np.searchsorted(tokens.text, np.arange(len(made) + 1))
+    for i, example in enumerate(made):
+        own = slice(edges[i], edges[i + 1])
+        inside = [example.begin <= batch.place(i, a) < example.end for a in tokens.begin[own]]
         tags = [0 if not now else 2 if before else 1 for before, now in zip([False, *inside], inside)]
         if tags:
-            rows.append((stretch.features, np.array(tags)))
+            rows.append((tokens.features[own], np.array(tags)))
     return chain_tagger.fit(rows)
 
 
 def learned_spans(batch: Batch, tagger: chain_tagger.Tagger) -> Iterator[Span]:
-    for stretch in batch.stretches():
-        if len(stretch.begins):
-            tags = [*chain_tagger.decode(tagger, stretch.features), 0]
-            for i, tag in enumerate(tags):
-                if tag == chain_tagger.BEGIN:
-                    last = next(j for j in range(i + 1, len(tags)) if tags[j] != chain_tagger.INSIDE) - 1
-                    yield Span(stretch.text, stretch.begins[i], stretch.ends[last], 3)
+    """Spans by the likeliest tags of each whole text."""
+    tokens = batch.tokens()
+    first = np.diff(tokens.text, prepend=-1) > 0
+    tags = chain_tagger.likeliest(tagger, tokens.features, first)
+    begins = np.flatnonzero(tags == chain_tagger.BEGIN)
+    others = np.append(np.flatnonzero(tags != chain_tagger.INSIDE), len(tags))
+    ends = others[np.searchsorted(others, begins, "right")] - 1
+    for text, a, b in zip(tokens.text[begins].tolist(), tokens.begin[begins].tolist(), tokens.end[ends].tolist()):
+        yield Span(text, batch.place(text, a), batch.place(text, b), 3)
 
 
 def find(docs: DataFrame) -> DataFrame:

@@ -50,6 +50,12 @@ def test_learned_spans_in_whole_texts(documents, prose):
     assert spans[2] == [] and [tuple(s) for s in spans[3]] == [(0, len(key), 3)]
 
 
+def test_secrets_of_letters_alone_are_found_anywhere(documents, prose):
+    texts = ["log in as admin with kRtmWqzLpa please", "postgres://app:kRtmWqzLpa@db.shop.test/shop"]
+    rows = secret_scan.find(documents([(i, f"{prose(40, i)}.\n{text}\n{prose(40, i + 5)}") for i, text in enumerate(texts)])).collect()
+    assert {r.doc_id: [s.end - s.begin for s in r.spans] for r in rows} == {0: [10], 1: [10]}
+
+
 def test_likeliest_tags_equal_trying_all():
     rng = np.random.default_rng(1)
     tagger = chain_tagger.Tagger(rng.standard_normal((chain_tagger.BUCKETS, 3)), rng.standard_normal((3, 3)))
@@ -62,3 +68,8 @@ def test_likeliest_tags_equal_trying_all():
 
         allowed = [t for t in itertools.product(range(3), repeat=length) if all(b != 2 or a for a, b in itertools.pairwise((0, *t)))]
         assert chain_tagger.decode(tagger, rows) == list(max(allowed, key=total))
+    rows, first = rng.integers(0, chain_tagger.BUCKETS, (500, 4)), rng.random(500) < 0.1
+    first[0] = True
+    edges = [*np.flatnonzero(first).tolist(), 500]
+    apart = [tag for a, b in itertools.pairwise(edges) for tag in chain_tagger.decode(tagger, rows[a:b])]
+    assert chain_tagger.likeliest(tagger, rows, first).tolist() == apart
