@@ -33,7 +33,7 @@ def store(spark, data_root):
     return EventStore.create(spark, new_run_dir(spark, "store"), log, clients, clients.limit(0))
 
 
-def test_rows_are_sorted_within_files(store):
+def _assert_sorted_files(store):
     files = glob.glob(f"{_local(store.log_path)}/*/*.parquet")
     assert files
     for file in files:
@@ -42,6 +42,17 @@ def test_rows_are_sorted_within_files(store):
         assert keys == sorted(keys)
 
 
+def test_rows_are_sorted_within_files(store):
+    _assert_sorted_files(store)
+
+
+def test_erasure_leaves_the_other_rows_in_their_order_without_sorting_them_again(spark, store, monkeypatch):
+    client = spark.createDataFrame([tuple(spark.read.parquet(store.log_path).select("client_id").first())], "client_id string")
+    monkeypatch.setattr("sitelens.sources.event_log._clustered", None)
+    assert store.erase(client).first().events_deleted > 0
+    _assert_sorted_files(store)
+
+
 def test_erasure_that_cannot_put_new_rows_in_place_keeps_the_old(spark, store, monkeypatch):
     from sitelens.sources import event_log
 
