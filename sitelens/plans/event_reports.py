@@ -114,22 +114,33 @@ def events_debug(log: DataFrame, start: str = START, end: str = END) -> DataFram
     session_latest = ev.groupBy("session_id").agg(
         F.max_by("session_data", event_order()).alias("latest_session_data")
     )
+    # One more row per session and client brings both bags to its events, so these are shuffled once, by session.
+    states = (
+        ev.select("session_id", "client_id").distinct()
+        .join(client_latest, "client_id", "left").join(session_latest, "session_id", "left")
+        .select("session_id", "client_id", F.lit(False).alias("is_event"),
+                F.struct("latest_user_data", "latest_session_data").alias("latest"))
+    )
+    rows = ev.drop("user_data", "session_data").withColumn("is_event", F.lit(True)).unionByName(states, allowMissingColumns=True)
+    rows = rows.repartition("session_id")
     load = param("page_data", "page_load_timestamp", "int")
-    j = ev.join(client_latest, "client_id", "left").join(session_latest, "session_id", "left")
-    seq = j.select(
+    session = Window.partitionBy("session_id", "is_event")
+    numbered = rows.select(
+        "*",
+        F.first("latest").over(Window.partitionBy("session_id", "client_id").orderBy("is_event")).alias("state"),
+        F.dense_rank().over(session.orderBy(load.asc_nulls_first())).cast("bigint").alias("page_view_number"),
+        F.rank().over(session.orderBy("event_timestamp")).cast("bigint").alias("event_number"),
+    )
+    seq = numbered.where("is_event").select(
         "*",
-        F.dense_rank().over(Window.partitionBy("session_id").orderBy(load.asc_nulls_first())).cast("bigint")
-        .alias("page_view_number"),
-        F.rank().over(Window.partitionBy("session_id").orderBy("event_timestamp")).cast("bigint")
-        .alias("event_number"),
         parse_order("ecommerce").alias("order"),
         document_entries(F.col("ecommerce"), F.col("datalayer")).alias("json_entries"),
     )
     return seq.select(
         "user_date", "session_date", "page_date", "event_date",
         "client_id", "session_id", "page_id", "event_id",
-        F.col("latest_user_data").alias("user_data"),
-        F.col("latest_session_data").alias("session_data"),
+        F.col("state.latest_user_data").alias("user_data"),
+        F.col("state.latest_session_data").alias("session_data"),
         "page_data",
         "event_data",
         "page_view_number",

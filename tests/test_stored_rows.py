@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from sitelens.functions.days import as_of_millis, utc_date
 from sitelens.operators.documents import json_params, merge_params
 from sitelens.operators.hits import check_columns, parse_hits, payload_load
 from sitelens.plans.collector import collect_hits, write_collected
+from sitelens.plans.event_reports import events_debug
 from sitelens.plans.user_reports import _exact_difference
 from sitelens.sources.event_log import SORT_WITHIN_FILES, EventStore
 from sitelens.sources.tables import new_run_dir, read_table
@@ -180,3 +182,22 @@ def test_one_copy_of_each_event_stays_and_no_row_is_lost(spark):
     assert left.count() + removed.count() == log.count()
     assert all(os.path.exists(f) for f in untouched)
     assert store.deduplicate().count() == 0
+
+
+def _shuffled(df, column):
+    """How many shuffles of the plan of `df` move `column`."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return sum(f"{column}#" in row for row in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_the_debug_view_moves_each_event_once(spark, data_root, no_broadcasts):
+    assert _shuffled(events_debug(read_table(spark, f"{data_root}/sf0.001", "events_raw")), "event_data") == 1
