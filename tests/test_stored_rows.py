@@ -184,6 +184,16 @@ def test_one_copy_of_each_event_stays_and_no_row_is_lost(spark):
     assert store.deduplicate().count() == 0
 
 
+def test_removing_copies_does_not_shuffle_the_other_rows(spark, store, monkeypatch):
+    twice = spark.read.parquet(store.log_path).limit(20)
+    log = twice.unionByName(twice)
+    none = log.select("client_id").limit(0)
+    store = EventStore.create(spark, new_run_dir(spark, "store"), log, none, none)
+    monkeypatch.setattr("sitelens.sources.event_log._clustered", None)
+    assert store.deduplicate().count() > 0
+    _assert_sorted_files(store)
+
+
 def _shuffled(df, column):
     """How many shuffles of the plan of `df` move `column`."""
     plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
