@@ -194,6 +194,15 @@ def test_removing_copies_does_not_shuffle_the_other_rows(spark, store, monkeypat
     _assert_sorted_files(store)
 
 
+def test_bodies_stay_out_of_sessionization(spark, data_root, monkeypatch):
+    from sitelens.plans import collector
+
+    seen, real = [], collector.sessionize
+    monkeypatch.setattr(collector, "sessionize", lambda hits, *rest: seen.append(hits.columns) or real(hits, *rest))
+    collect_hits(*[read_table(spark, f"{data_root}/sf0.001", name) for name in ("hits", "access_lists", "events_raw")])
+    assert seen and not {"body", "v"} & set(seen[0])
+
+
 def _shuffled(df, column):
     """How many shuffles of the plan of `df` move `column`."""
     plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
