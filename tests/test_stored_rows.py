@@ -218,5 +218,10 @@ def no_broadcasts(spark):
     spark.conf.set(name, before)
 
 
+def test_stamped_events_are_made_without_moving_bodies(spark, data_root, no_broadcasts):
+    events = collect_hits(*[read_table(spark, f"{data_root}/sf0.001", name) for name in ("hits", "access_lists", "events_raw")]).events
+    assert _shuffled(events, "client_id") > 0 and _shuffled(events, "body") == 0
+
+
 def test_the_debug_view_moves_each_event_once(spark, data_root, no_broadcasts):
     assert _shuffled(events_debug(read_table(spark, f"{data_root}/sf0.001", "events_raw")), "event_data") == 1
