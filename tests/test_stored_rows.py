@@ -161,7 +161,10 @@ def test_collecting_the_same_hits_again_changes_no_stored_row(spark, data_root):
     assert stored[2][2] == tables[0].count()
 
 
-def test_one_copy_of_each_event_stays_and_no_row_is_lost(spark):
+@pytest.mark.parametrize("at_once", [1, 100_000])
+def test_one_copy_of_each_event_stays_and_no_row_is_lost(spark, monkeypatch, at_once):
+    monkeypatch.setattr("sitelens.sources.event_log.COPIES_AT_ONCE", at_once)
+
     def row(event, day, processed, name="page_view"):
         entry = {"name": "processing_event_timestamp", "value": {"string": None, "int": processed}}
         return {"event_id": event, "event_date": day, "client_id": "c", "event_name": name, "gtm_data": [entry]}
@@ -225,3 +228,22 @@ def test_stamped_events_are_made_without_moving_bodies(spark, data_root, no_broa
 
 def test_the_debug_view_moves_each_event_once(spark, data_root, no_broadcasts):
     assert _shuffled(events_debug(read_table(spark, f"{data_root}/sf0.001", "events_raw")), "event_data") == 1
+
+
+def test_whole_events_are_read_once_and_not_shuffled_to_remove_copies(spark, no_broadcasts, monkeypatch):
+    log = event_rows(spark, [{"event_id": e, "event_date": d, "client_id": "c"} for e, d in
+                             (("a", "2024-01-01"), ("a", "2024-01-02"), ("b", "2024-01-02"), ("b", "2024-01-03"))])
+    none = log.select("client_id").limit(0)
+    store = EventStore.create(spark, new_run_dir(spark, "store"), log, none, none)
+    written, split = [], EventStore._split
+    monkeypatch.setattr(EventStore, "_split", lambda self, dates, marked, *rest: written.append(marked) or split(self, dates, marked, *rest))
+    assert store.deduplicate().count() == 2
+    assert len(written) == 1 and _shuffled(written[0], "user_data") == 0
+
+
+def test_a_log_without_copies_gets_an_empty_quarantine(spark):
+    log = event_rows(spark, [{"event_id": "a", "event_date": "2024-01-01", "client_id": "c"}])
+    none = log.select("client_id").limit(0)
+    store = EventStore.create(spark, new_run_dir(spark, "store"), log, none, none)
+    assert store.deduplicate().count() == 0
+    assert spark.read.parquet(f"{store.root}/quarantine/*").count() == 0
