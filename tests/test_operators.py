@@ -61,6 +61,20 @@ def test_sessionize_matches_sequential_model(spark):
     assert {r.session_key for r in rows if r.client_id == "always" and not r.orphan} == {(100 * 20 * MIN, hit_id + 100)}
 
 
+def test_sessionize_hits_without_client_or_time(spark):
+    hits = [(1, None, 0, True), (2, "c", None, True), (3, "c", 0, True), (4, "c", 1, None), (5, "d", 0, None), (6, "d", 1, True)]
+    df = spark.createDataFrame(hits, "hit_id long, client_id string, ts long, is_page_view boolean")
+    got = {r.hit_id: (r.run_number, r.session_number, r.page_number, r.orphan) for r in sessionize(df).collect()}
+    nothing = (None, None, None, None)
+    assert got == {1: nothing, 2: nothing, 3: (2, 1, 1, False), 4: (2, 1, 1, False), 5: (1, None, None, None), 6: (1, 1, 1, False)}
+
+
+def test_sessionize_reads_its_input_twice_at_most(spark):
+    df = spark.createDataFrame([(1, "c", 0, True)], "hit_id long, client_id string, ts long, is_page_view boolean")
+    plan = sessionize(df)._jdf.queryExecution().executedPlan().toString()
+    assert 1 <= plan.count("Scan ExistingRDD") <= 2
+
+
 def test_percent_ranks_equal_spark(spark):
     rng = random.Random(3)
     rows = [(i, rng.randint(0, 30), rng.choice([1.5, 2.0, rng.random()])) for i in range(500)]
